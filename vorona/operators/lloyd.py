@@ -49,6 +49,10 @@ EMPTY_RULES = ("keep", "origin", "drop")
 # Spark before reaching the driver (K rows per run per partition otherwise).
 MERGE_ON_DRIVER_MAX = 256
 
+# Cached points are coalesced so that a partition holds at least this many
+# rows: a task per few thousand rows costs more in scheduling than it computes.
+MIN_ROWS_PER_PARTITION = 250_000
+
 
 @dataclass
 class Layout:
@@ -228,9 +232,18 @@ class LloydFitter:
     def __init__(self, points: DataFrame, layout: Layout, keep: Sequence[str] = ("id",)):
         self.layout = layout
         self.keep = list(keep)
-        self.points = points.select(*self.keep, *layout.input_columns()).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        self._partitions = None
+        picked = points.select(*self.keep, *layout.input_columns())
+        cached = picked.persist(StorageLevel.MEMORY_AND_DISK)
+        self.n = cached.count()
+        parts = cached.rdd.getNumPartitions()
+        wanted = max(1, -(-self.n // MIN_ROWS_PER_PARTITION))
+        if wanted < parts:
+            fewer = picked.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+            fewer.count()
+            cached.unpersist()
+            cached, parts = fewer, wanted
+        self.points = cached
+        self._partitions = parts
 
     def close(self):
         self.points.unpersist()

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vorona.workspace import ensure_checkpoint_dir
+
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -32,17 +33,18 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column],
                    ) -> DataFrame:
     """``df`` with ``pos_col`` = 0, 1, ..., n-1 in ``order_by`` order.
 
-    The ranged and sorted rows are persisted so that the counting pass and
-    the numbering pass see the same partitions; a lost block is recomputed
-    from the same input and keys, which gives the same counts.
+    The ranged and sorted rows are written once with a reliable
+    ``checkpoint`` so that the counting pass and the numbering pass read the
+    same partitions, and a lost executor cannot renumber rows that tie.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     parts = _num_partitions(df, num_partitions)
     ranged = (df.repartitionByRange(parts, *order_by)
                 .sortWithinPartitions(*order_by)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_seq", F.monotonically_increasing_id())
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .checkpoint(eager=True))
     counts = (ranged.groupBy("_part")
                     .agg(F.count(F.lit(1)).alias("n"), F.min("_seq").alias("lo"))
                     .collect())

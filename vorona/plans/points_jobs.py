@@ -8,6 +8,7 @@ their centroid.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -344,19 +345,34 @@ def resume_fit_after_stop(spark: SparkSession, folder: str, stop_at: int = 40,
 # -- configurations -------------------------------------------------------------------------
 
 def _deterministic_runs(spark: SparkSession, folder: str, pf: PointFit) -> list[RunSpec]:
+    """One run per even or given configuration that can be built.
+
+    A configuration that names no start set, a start set that does not exist
+    or one whose size differs from its k, an unknown empty rule or a
+    negative epoch budget cannot be fitted; it is left out with a warning
+    rather than failing every other configuration.
+    """
     configs = [c for c in fit_configs(spark, folder) if c["init"] in ("even", "given")]
-    evens = pf.even_many(sorted({c["k"] for c in configs if c["init"] == "even"}))
+    evens = pf.even_many(sorted({c["k"] for c in configs
+                                 if c["init"] == "even" and (c["k"] or 0) > 0}))
     runs = []
     for c in configs:
-        if c["init"] == "even":
-            init = evens[c["k"]]
-        else:
-            init = start_centroids(spark, folder, c["start_set"])
-            if len(init) != c["k"]:
-                raise ValueError(f"config {c['config']}: k={c['k']} but start set "
-                                 f"{c['start_set']} has {len(init)} centroids")
-        tol = c["tol"] if c["tol"] is not None and c["tol"] == c["tol"] else None
-        runs.append(RunSpec(c["config"], init, c["max_iters"], empty=c["empty"], tol=tol))
+        try:
+            if c["init"] == "even":
+                if (c["k"] or 0) <= 0:
+                    raise ValueError(f"k = {c['k']}")
+                init = evens[c["k"]]
+            else:
+                if c["start_set"] is None:
+                    raise ValueError("init 'given' without a start set")
+                init = start_centroids(spark, folder, c["start_set"])
+                if len(init) != c["k"]:
+                    raise ValueError(f"k={c['k']} but start set {c['start_set']} "
+                                     f"has {len(init)} centroids")
+            tol = c["tol"] if c["tol"] is not None and c["tol"] == c["tol"] else None
+            runs.append(RunSpec(c["config"], init, c["max_iters"], empty=c["empty"], tol=tol))
+        except ValueError as exc:
+            warnings.warn(f"configuration {c['config']} skipped: {exc}", stacklevel=2)
     return runs
 
 

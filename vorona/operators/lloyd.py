@@ -243,9 +243,14 @@ class LloydFitter:
             cached.unpersist()
             cached, parts = fewer, wanted
         self.points = cached
+        # The epoch passes read only the coordinates; a scan of a cache that
+        # also holds keys and other columns costs several times more per pass.
+        self.coords = cached.select(*layout.input_columns()).persist(StorageLevel.MEMORY_AND_DISK)
+        self.coords.count()
         self._partitions = parts
 
     def close(self):
+        self.coords.unpersist()
         self.points.unpersist()
 
     def __enter__(self):
@@ -263,7 +268,7 @@ class LloydFitter:
     def cluster_stats(self, payload: list[tuple]) -> dict[int, np.ndarray]:
         """Run index -> K x (D + 3) array [n, sse, changed, sums...]."""
         dim = self.layout.dim
-        partial = self.points.select(*self.layout.input_columns()).mapInArrow(
+        partial = self.coords.mapInArrow(
             _stats_kernel(self.layout, payload), _stats_schema(dim))
         if self._num_partitions() > MERGE_ON_DRIVER_MAX:
             partial = partial.groupBy("run", "cluster").agg(

@@ -8,6 +8,8 @@ job, not from its Spark code.
 
 from __future__ import annotations
 
+import math
+
 FEATURES = ["danceability", "energy", "key", "loudness", "speechiness", "acousticness",
             "instrumentalness", "liveness", "valence", "tempo", "duration_ms"]
 
@@ -210,6 +212,53 @@ FROM kept
 """
 
 
+_scale = ", ".join(f"avg({f}) AS m_{f}, "
+                   f"CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS s_{f}"
+                   for f in FEATURES)
+
+STANDARDIZED_FEATURES_SQL = f"""
+WITH c AS ({_clean_tracks}),
+s AS (SELECT {_scale} FROM c)
+SELECT track_id, [{", ".join(f"({f} - m_{f}) / s_{f}" for f in FEATURES)}] AS features
+FROM c, s
+"""
+
+FEATURE_COVARIANCE_SQL = f"""
+WITH z AS ({STANDARDIZED_FEATURES_SQL})
+SELECT CAST(a.i AS INTEGER) AS i, CAST(b.j AS INTEGER) AS j,
+       sum(z.features[a.i + 1] * z.features[b.j + 1]) / count(*) AS cov
+FROM z, range({len(FEATURES)}) a(i), range({len(FEATURES)}) b(j)
+GROUP BY a.i, b.j
+"""
+
+# The four viewing angles of the scatter job (name, elevation, azimuth in
+# degrees) with their sines and cosines as Python computes them.
+_VIEW_ANGLES = [("v0", 20.0, 30.0), ("v1", 20.0, 120.0), ("v2", 20.0, 210.0), ("v3", 90.0, 0.0)]
+_views = ", ".join(
+    f"('{name}', {math.sin(math.radians(e))!r}, {math.cos(math.radians(e))!r}, "
+    f"{math.sin(math.radians(a))!r}, {math.cos(math.radians(a))!r})"
+    for name, e, a in _VIEW_ANGLES)
+
+SCATTER_DENSITY_SQL = f"""
+WITH p AS ({CLEAN_POINTS_SQL}),
+l AS (SELECT DISTINCT id, cluster FROM label_runs WHERE run = 'serial_rand42'),
+v AS (SELECT * FROM (VALUES {_views}) t(view, se, ce, sa, ca)),
+pr AS (SELECT v.view, l.cluster,
+              -p.x * v.sa + p.y * v.ca AS u,
+              -v.se * (p.x * v.ca + p.y * v.sa) + p.z * v.ce AS w
+       FROM p JOIN l USING (id) CROSS JOIN v),
+b AS (SELECT view, min(u) AS u0, max(u) AS u1, min(w) AS w0, max(w) AS w1 FROM pr GROUP BY view)
+SELECT view,
+       CAST(CASE WHEN u1 = u0 THEN 0 ELSE least(floor(50.0 * (u - u0) / (u1 - u0)), 49) END
+            AS INTEGER) AS bx,
+       CAST(CASE WHEN w1 = w0 THEN 0 ELSE least(floor(50.0 * (w - w0) / (w1 - w0)), 49) END
+            AS INTEGER) AS by,
+       cluster, count(*) AS n
+FROM pr JOIN b USING (view)
+GROUP BY ALL
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> SQL, for the queries whose result SQL states exactly."""
     return {
@@ -235,4 +284,7 @@ def reference_queries() -> dict[str, str]:
         "point_file_summary": POINT_FILE_SUMMARY_SQL,
         "point_file_rejects": POINT_FILE_REJECTS_SQL,
         "read_points_by_position": POINTS_BY_POSITION_SQL,
+        "standardize_features": STANDARDIZED_FEATURES_SQL,
+        "feature_covariance": FEATURE_COVARIANCE_SQL,
+        "cluster_scatter_density": SCATTER_DENSITY_SQL,
     }

@@ -99,11 +99,28 @@ class Preparation:
         return drop_invalid(df, TRACK_FEATURES).select(*keep, *self.scores())
 
 
-def fit_preparation(spark: SparkSession, folder: str) -> Preparation:
-    moments = fit_moments(clean_tracks(spark, folder), TRACK_FEATURES)
+def fit_preparation_on(raw: DataFrame) -> Preparation:
+    """Standardiser and three principal axes fitted on the clean rows of ``raw``."""
+    clean = drop_invalid(select_features(raw, TRACK_FEATURES, ()), TRACK_FEATURES)
+    moments = fit_moments(clean, TRACK_FEATURES)
     return Preparation(moments, fit_axes(moments, 3))
 
 
+def prepare(raw: DataFrame, keep: Sequence[str] = ("track_id",)) -> tuple[DataFrame, Preparation]:
+    """Raw export rows from any source to scores x, y, z per clean row.
+
+    ``raw`` needs the eleven feature columns and ``keep``; for example
+    ``prepare(read_tracks_csv(spark, path))``.  Returns the scores and the
+    fitted preparation, which labels new rows the same way.
+    """
+    prep = fit_preparation_on(raw)
+    return prep.apply(select_features(raw, TRACK_FEATURES, keep), keep), prep
+
+
+def fit_preparation(spark: SparkSession, folder: str) -> Preparation:
+    return fit_preparation_on(tracks(spark, folder))
+
+
 def feature_scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     m = fit_moments(clean_tracks(spark, folder), TRACK_FEATURES)
     rows = [(f, i, m.n, float(m.mean[i]), float(m.std[i]), float(m.scale[i]))

@@ -1,5 +1,5 @@
 """Readers: catalogue tables, text point files and folders of label files."""
 
-from vorona.sources.tables import SCHEMAS, read_table, table_path
+from vorona.sources.tables import SCHEMAS, read_table, read_tracks_csv, table_path
 
-__all__ = ["SCHEMAS", "read_table", "table_path"]
+__all__ = ["SCHEMAS", "read_table", "read_tracks_csv", "table_path"]

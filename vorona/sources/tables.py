@@ -117,3 +117,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def read_tracks_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A raw track export as comma-separated text with a header, typed by ``TRACKS_SCHEMA``.
+
+    Fields may be quoted with ``"`` (titles and artist lists hold commas),
+    quotes inside a field doubled or escaped.  ``NaN``, ``Infinity`` and
+    ``-Infinity`` are read as such; an empty field, quoted or not, is null
+    (as a pandas reader of the export would have it); white space around
+    values is kept.  Lines that do
+    not fit the schema keep their good fields and null the rest, so the
+    cleaning step decides about them.  ``multi_line`` allows line breaks
+    inside quoted fields, at the price of reading each file in one task.
+    """
+    return (spark.read.schema(TRACKS_SCHEMA)
+            .option("header", True)
+            .option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "PERMISSIVE")
+            .option("multiLine", multi_line)
+            .csv(path))

@@ -203,3 +203,108 @@ def test_config_runs(spark, folder, clean):
         tie = near_tie(X, live)
         bad = [i for i, pid in enumerate(ids) if labels[pid] != want[i] and not tie[i]]
         assert not bad, c.config
+
+
+def final_fit(X):
+    return lloyd_reference(X, even(X, 9), 100)
+
+
+def test_cluster_inertia(spark, folder, clean):
+    _, X = clean
+    C = final_fit(X)[0]
+    d = sq(X, C)
+    lab = d.argmin(axis=1)
+    got = {r["cluster"]: r for r in points_jobs.cluster_inertia(spark, folder).collect()}
+    assert sorted(got) == list(range(9))
+    for j in range(9):
+        members = lab == j
+        assert got[j]["n"] == int(members.sum())
+        assert math.isclose(got[j]["sse"], float(d[members, j].sum()), rel_tol=1e-9, abs_tol=1e-12)
+        if members.any():
+            assert math.isclose(got[j]["mean_d2"], got[j]["sse"] / got[j]["n"], rel_tol=1e-12)
+        else:
+            assert got[j]["mean_d2"] is None
+
+
+def test_label_lag_changes(spark, folder, clean):
+    ids, X = clean
+    C9 = lloyd_reference(X, even(X, 9), 9)[0]
+    C10 = lloyd_reference(X, even(X, 9), 10)[0]
+    lag, final = sq(X, C9).argmin(axis=1), sq(X, C10).argmin(axis=1)
+    tie = near_tie(X, C9) | near_tie(X, C10)
+    got = {r["id"]: (r["lag"], r["final"])
+           for r in points_jobs.label_lag_changes(spark, folder).collect()}
+    want = {int(ids[i]): (int(lag[i]), int(final[i])) for i in range(len(ids)) if lag[i] != final[i]}
+    sure = {int(ids[i]) for i in range(len(ids)) if not tie[i]}
+    assert {k: v for k, v in got.items() if k in sure} == {k: v for k, v in want.items() if k in sure}
+
+
+def test_predict_labels_every_point(spark, folder, clean):
+    _, X = clean
+    C = final_fit(X)[0]
+    raw = pd.read_parquet(os.path.join(folder, "points.parquet"))
+    got = {r["id"]: r["cluster"] for r in points_jobs.predict_clusters(spark, folder).collect()}
+    assert len(got) == len(raw)
+    vals = raw[XYZ].to_numpy(dtype=float, na_value=np.nan)
+    ok = np.isfinite(vals).all(axis=1)
+    for pid, v, good in zip(raw["id"], vals, ok):
+        if not good:
+            assert got[pid] == -1
+        elif not near_tie(v[None, :], C)[0]:
+            assert got[pid] == int(sq(v[None, :], C).argmin())
+
+
+def test_margin_and_pair_distances(spark, folder, clean):
+    ids, X = clean
+    C = final_fit(X)[0]
+    d = np.sort(sq(X, C), axis=1)
+    got = {r["id"]: r for r in points_jobs.assignment_margin(spark, folder).collect()}
+    for pid, row in zip(ids, d):
+        g = got[pid]
+        assert math.isclose(g["d1"], row[0], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(g["d2"], row[1], rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(g["margin"], g["d2"] - g["d1"], rel_tol=1e-12, abs_tol=1e-12)
+    pairs = {(r["i"], r["j"]): r["d2"]
+             for r in points_jobs.centroid_pair_distances(spark, folder).collect()}
+    assert len(pairs) == 72
+    for (i, j), v in pairs.items():
+        assert math.isclose(v, float(((C[i] - C[j]) ** 2).sum()), rel_tol=1e-9)
+        assert v == pairs[(j, i)]
+
+
+def six_decimals(v):
+    """Half away from zero on the shortest decimal form, minus sign kept."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    text = format(Decimal(repr(float(v))).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP), "f")
+    if v < 0 and not text.startswith("-"):
+        text = "-" + text
+    return text
+
+
+def test_written_labels_and_points(spark, folder, clean, tmp_path):
+    ids, X = clean
+    labels = {r["id"]: r["cluster"] for r in points_jobs.fit_labels(spark, folder).collect()}
+    out = os.path.join(str(tmp_path), "labels")
+    back = points_jobs.write_labels_csv(spark, folder, out=out)
+    assert {r["id"]: r["cluster"] for r in back.collect()} == labels
+    written = []
+    for name in sorted(os.listdir(out)):
+        if name.endswith(".csv"):
+            with open(os.path.join(out, name)) as fh:
+                lines = fh.read().splitlines()
+            assert lines[0] == "id,cluster"
+            written += [int(line.split(",")[0]) for line in lines[1:]]
+    assert written == sorted(labels)
+
+    pts = points_jobs.write_labelled_points_csv(spark, folder).collect()
+    by_id = {int(i): x for i, x in zip(ids, X)}
+    for r in pts:
+        assert [r["x"], r["y"], r["z"]] == [six_decimals(v) for v in by_id[r["id"]]]
+        assert r["cluster"] == labels[r["id"]]
+    seq = sorted(points_jobs.write_labelled_points_no_id(spark, folder).collect(),
+                 key=lambda r: r["seq"])
+    assert [r["seq"] for r in seq] == list(range(len(ids)))
+    for r, pid in zip(seq, ids):
+        assert [r["x"], r["y"], r["z"]] == [six_decimals(v) for v in by_id[int(pid)]]
+        assert r["cluster"] == labels[int(pid)]

@@ -39,6 +39,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vorona.sinks.commits import CommitLog
+
 # The NumPy kernels below run in Python workers.  Shipping this module by
 # value means executors need only NumPy and PyArrow, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -410,12 +412,13 @@ def _update(s: FitResult, block: np.ndarray) -> None:
 
 
 class FitStore:
-    """Saved fit states, one small Parquet folder per epoch, for resuming.
+    """Saved fit states, one small recorded write per epoch, for resuming.
 
-    Each folder holds one row per run and cluster with the centroids, the
+    Each write holds one row per run and cluster with the centroids, the
     centroids of the last assignment, the masks, the member counts and that
-    epoch's trace values.  Folders are only added, never rewritten, so a
-    crash while saving leaves the earlier epochs intact.
+    epoch's trace values.  Writes are only added through a
+    :class:`~vorona.sinks.commits.CommitLog`, never rewritten, so a crash
+    while saving leaves the earlier epochs intact and is itself ignored.
     """
 
     SCHEMA = T.StructType([
@@ -446,18 +449,15 @@ class FitStore:
                              int(s.counts[j]), bool(s.done), last.max_move, last.inertia,
                              last.changed))
         epoch = max(s.epochs for s in states)
-        (self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write
-             .mode("overwrite").parquet(f"{self.path}/saved_epoch={epoch:06d}"))
+        self._log().write(self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1),
+                          f"epoch-{epoch:06d}")
+
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
 
     def load_latest(self) -> dict[str, FitResult]:
         """Latest saved state per run (empty when nothing was saved)."""
-        try:
-            saved = self.spark.read.parquet(self.path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
-            raise
-        rows = saved.drop("saved_epoch").collect()
+        rows = self._log().read(self.SCHEMA).collect()   # K rows per run and epoch
         by_run: dict[str, dict[int, list]] = {}
         for r in rows:
             by_run.setdefault(r["run"], {}).setdefault(r["epoch"], []).append(r)

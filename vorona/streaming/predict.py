@@ -12,8 +12,9 @@ only, a stateless projection that Structured Streaming runs per micro-batch.
   ``loaded_at`` however late they arrive, so no watermark drops anything;
   distinct tracks come from a streaming ``dropDuplicates`` whose state is
   keyed by (day, cluster, track) and so spreads over all state partitions.
-  Both counts are complete-mode aggregates of at most days x K rows and are
-  rewritten to their tables after every micro-batch.  On a large stream use
+  Both counts are complete-mode aggregates of at most days x K rows; each
+  micro-batch records the whole table as a new write (nothing is
+  overwritten) and readers take the latest.  On a large stream use
   the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from vorona.operators.assign import assign
 from vorona.operators.cleaning import TRACK_FEATURES, drop_invalid, select_features
 from vorona.plans.track_jobs import Preparation, fit_tracks
+from vorona.sinks.commits import CommitLog
 from vorona.sources.tables import TRACKS_SCHEMA
 
 XYZ = ["x", "y", "z"]
@@ -70,9 +72,9 @@ def run_label_stream(spark: SparkSession, model: TrackModel, source: str, output
     query.awaitTermination()
 
 
-def _overwrite_to(path: str):
+def _record_to(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        CommitLog(batch.sparkSession, path).write(batch, f"batch-{batch_id:09d}")
     return write
 
 
@@ -87,7 +89,7 @@ def run_daily_counts_stream(spark: SparkSession, model: TrackModel, source: str,
     queries = []
     for name, agg in (("rows", rows), ("tracks", tracks)):
         queries.append(agg.writeStream.outputMode("complete")
-                       .foreachBatch(_overwrite_to(f"{output}/{name}"))
+                       .foreachBatch(_record_to(f"{output}/{name}"))
                        .option("checkpointLocation", f"{checkpoint}/{name}")
                        .trigger(availableNow=True).start())
     for q in queries:
@@ -95,8 +97,8 @@ def run_daily_counts_stream(spark: SparkSession, model: TrackModel, source: str,
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    rows = spark.read.parquet(f"{output}/rows")
-    tracks = spark.read.parquet(f"{output}/tracks")
+    rows = CommitLog(spark, f"{output}/rows").latest("day date, cluster int, n_rows bigint")
+    tracks = CommitLog(spark, f"{output}/tracks").latest("day date, cluster int, n_tracks bigint")
     return (rows.join(tracks, ["day", "cluster"], "left")
                 .select("day", "cluster", "n_rows",
                         F.coalesce("n_tracks", F.lit(0)).cast("bigint").alias("n_tracks")))

@@ -28,6 +28,10 @@ def base_dir(spark: SparkSession) -> str:
     ckpt = sc.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if named:
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir().rstrip("/")
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="vorona-")
         sc.setCheckpointDir(folder)

@@ -103,3 +103,11 @@ def test_label_folder_by_header_name(spark, tmp_path):
     assert got == [("alpha", 0, 1), ("alpha", 1, 2), ("beta", 0, 1), ("beta", 1, -1),
                    ("gamma", 0, 3)]
     assert not os.path.exists(folder / "_SUCCESS")
+
+
+def test_label_folder_keeps_rows_with_missing_fields(spark, tmp_path):
+    # made-up label files: a short line, a non-numeric label, a file without an id column
+    (tmp_path / "r1.csv").write_text("id,cluster\n1,2\n3\n4,x\n")
+    (tmp_path / "r2.csv").write_text("cluster,other\n5,6\n")
+    got = sorted(map(tuple, read_label_folder(spark, str(tmp_path)).collect()), key=repr)
+    assert got == [("r1", 1, 2), ("r1", 3, None), ("r1", 4, None), ("r2", None, 5)]

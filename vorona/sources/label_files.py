@@ -3,6 +3,8 @@
 Files may differ in layout (``id,cluster`` or ``id,x,y,z,cluster``, any
 column order): each file's header is read and ``id`` and ``cluster`` are
 taken by name, so one schema is never forced onto all files by position.
+A field that is missing (no such header column, a short line) or not a
+whole number reads as null; the row is kept.
 """
 
 from __future__ import annotations
@@ -24,9 +26,13 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
                             F.array_position(names, "cluster").alias("_cl")))
     data = lines.where((F.col("line_no") > 1) & (trim_blanks(F.col("line")) != ""))
     fields = F.split("line", ",", -1)
+
+    def field(pos: str):
+        # null when the header lacks the column or the line is too short
+        at = F.col(pos).cast("int")
+        return trim_blanks(F.when(at > 0, F.try_element_at(fields, at)))
+
     return (data.join(headers, "path")
                 .select(F.regexp_replace("file", r"\.csv$", "").alias("run"),
-                        trim_blanks(F.element_at(fields, F.col("_id").cast("int")))
-                        .try_cast("bigint").alias("id"),
-                        trim_blanks(F.element_at(fields, F.col("_cl").cast("int")))
-                        .try_cast("int").alias("cluster")))
+                        field("_id").try_cast("bigint").alias("id"),
+                        field("_cl").try_cast("int").alias("cluster")))

@@ -19,9 +19,9 @@ from vorona.plans import points_jobs
 XYZ = ["x", "y", "z"]
 
 
-@pytest.fixture(scope="module")
-def folder(sf001):
-    return sf001
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")

@@ -122,3 +122,37 @@ def test_principal_axes(spark, sf001):
     for c in range(3):
         assert math.isclose(var[c]["variance"], vals[order[c]] * n / (n - 1), rel_tol=1e-9)
         assert math.isclose(var[c]["ratio"], vals[order[c]] / vals.sum(), rel_tol=1e-9)
+
+
+def test_point_file_job(spark, tmp_path):
+    """Serial job on made-up files of two widths, with refused and non-finite lines."""
+    from vorona.plans import point_file_jobs
+
+    rng = np.random.default_rng(3)
+    files = {}
+    for name, width, n in (("a.csv", 3, 120), ("b.csv", 5, 60), ("c.csv", 3, 90)):
+        header = "x,y,z" if width == 3 else ",".join(f"f{i}" for i in range(width))
+        rows = [",".join(f"{v:.6f}" for v in rng.normal(scale=4, size=width)) for _ in range(n)]
+        rows[5] = "1,2"                                   # short: refused
+        rows[7] = ",".join(["inf"] + ["0"] * (width - 1))  # accepted, not finite: not clustered
+        files[name] = [header] + rows
+        (tmp_path / name).write_text("\n".join(files[name]) + "\n")
+    # ids in file-name order, then line order, over accepted lines
+    accepted = []
+    for name in sorted(files):
+        for line in files[name][1:]:
+            fields = line.split(",")
+            width = len(files[name][0].split(","))
+            if len(fields) >= width:
+                accepted.append((width, np.array([float(f) for f in fields[:width]])))
+    want = {}
+    for width in (3, 5):
+        ids = [i for i, (w, v) in enumerate(accepted) if w == width and np.isfinite(v).all()]
+        X = np.array([accepted[i][1] for i in ids])
+        pos = np.random.default_rng(42).integers(0, len(X), 9)
+        _, _, labels, _, _ = lloyd_reference(X, X[pos], 100)
+        want.update({(i, width): int(lab) for i, lab in zip(ids, labels)})
+    out = str(tmp_path / "labels")
+    got = {(r["id"], r["width"]): r["cluster"]
+           for r in point_file_jobs.cluster_point_files(spark, str(tmp_path), out=out).collect()}
+    assert got == want

@@ -178,3 +178,14 @@ def test_bad_specs_are_refused():
         RunSpec("r", np.zeros((0, 3)), 5)
     with pytest.raises(ValueError):
         RunSpec("r", np.zeros((2, 3)), 5, empty="nan")
+
+
+def test_partial_sums_merged_by_spark_equal_direct(spark, blobs, monkeypatch):
+    import vorona.operators.lloyd as lloyd
+
+    direct, labels_a = fit(spark, blobs, blobs[:5], 10)
+    monkeypatch.setattr(lloyd, "MERGE_ON_DRIVER_MAX", 0)
+    merged, labels_b = fit(spark, blobs, blobs[:5], 10)
+    np.testing.assert_allclose(merged.centroids, direct.centroids, rtol=1e-12, atol=1e-12)
+    assert list(merged.counts) == list(direct.counts)
+    assert labels_a == labels_b

@@ -13,7 +13,10 @@ order as the column expressions of :mod:`vorona.operators.assign`, and
 ``argmin`` keeps the lowest index on exact ties.  Each task yields one small
 block of partial sums; when there are more than ``MERGE_ON_DRIVER_MAX``
 partitions the blocks are first merged by a Spark ``groupBy`` so that the
-driver never receives more than a bounded number of rows per epoch.
+driver never receives more than a bounded number of rows per epoch.  Below
+that, the per-epoch DataFrame is built and planned once per fit: each
+epoch's centroids reach the tasks as a job-local property, so an epoch
+costs one job run and no new query plan.
 
 Rules:
 
@@ -28,7 +31,10 @@ Rules:
 
 from __future__ import annotations
 
+import base64
+import pickle
 import sys
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -223,6 +229,22 @@ def _stats_kernel(layout: Layout, payload: list[tuple]):
     return kernel
 
 
+# Prefix of the job-local property that carries an epoch's centroids to the tasks.
+PAYLOAD_PROPERTY = "vorona.lloyd.payload"
+
+
+def _payload_kernel(layout: Layout, key: str):
+    """Like :func:`_stats_kernel`, the payload read from a job-local property."""
+
+    def kernel(batches):
+        from pyspark import TaskContext
+
+        payload = pickle.loads(base64.b64decode(TaskContext.get().getLocalProperty(key)))
+        yield from _stats_kernel(layout, payload)(batches)
+
+    return kernel
+
+
 class LloydFitter:
     """Runs one or more K-means configurations over the same points.
 
@@ -250,6 +272,8 @@ class LloydFitter:
         self.coords = cached.select(*layout.input_columns()).persist(StorageLevel.MEMORY_AND_DISK)
         self.coords.count()
         self._partitions = parts
+        self._payload_key = f"{PAYLOAD_PROPERTY}.{uuid.uuid4().hex[:12]}"
+        self._epoch_job: DataFrame | None = None
 
     def close(self):
         self.coords.unpersist()
@@ -270,17 +294,29 @@ class LloydFitter:
     def cluster_stats(self, payload: list[tuple]) -> dict[int, np.ndarray]:
         """Run index -> K x (D + 3) array [n, sse, changed, sums...]."""
         dim = self.layout.dim
-        partial = self.coords.mapInArrow(
-            _stats_kernel(self.layout, payload), _stats_schema(dim))
         if self._num_partitions() > MERGE_ON_DRIVER_MAX:
-            partial = partial.groupBy("run", "cluster").agg(
-                F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                F.sum("changed").alias("changed"),
-                *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
+            # a new plan per epoch: an adaptive plan with an exchange must not run twice
+            rows = (self.coords.mapInArrow(_stats_kernel(self.layout, payload), _stats_schema(dim))
+                    .groupBy("run", "cluster").agg(
+                        F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                        F.sum("changed").alias("changed"),
+                        *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
+                    .collect())
+        else:
+            if self._epoch_job is None:
+                self._epoch_job = self.coords.mapInArrow(
+                    _payload_kernel(self.layout, self._payload_key), _stats_schema(dim))
+            sc = self.coords.sparkSession.sparkContext
+            sc.setLocalProperty(self._payload_key,
+                                base64.b64encode(pickle.dumps(payload)).decode("ascii"))
+            try:
+                rows = self._epoch_job.collect()      # K rows per run and partition
+            finally:
+                sc.setLocalProperty(self._payload_key, None)
         out: dict[int, np.ndarray] = {}
         for r, C, *_ in payload:
             out[r] = np.zeros((len(C), dim + 3))
-        for row in partial.collect():
+        for row in rows:
             vals = [row["n"], row["sse"], row["changed"]] + [row[f"s{i}"] for i in range(dim)]
             out[row["run"]][row["cluster"]] += np.asarray(vals, dtype=np.float64)
         return out

@@ -28,9 +28,14 @@ def signed(axis):
     return axis if axis[lead] >= 0 else -axis
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def tracks(sf001):
-    raw = pd.read_parquet(os.path.join(sf001, "tracks.parquet"))
+def tracks(folder):
+    raw = pd.read_parquet(os.path.join(folder, "tracks.parquet"))
     V = raw[FEATURES].astype("float64").to_numpy(na_value=np.nan)
     clean = raw[np.isfinite(V).all(axis=1)].copy()
     clean[FEATURES] = clean[FEATURES].astype("float64")
@@ -66,9 +71,9 @@ def fitted(tracks):
     return C, labels, near_tie(S, before, 1e-6)
 
 
-def test_scores_match(spark, sf001, tracks):
+def test_scores_match(spark, folder, tracks):
     clean, _, S = tracks
-    got = sorted(tuple(r) for r in track_jobs.prepare_track_points(spark, sf001).collect())
+    got = sorted(tuple(r) for r in track_jobs.prepare_track_points(spark, folder).collect())
     want = sorted(zip(clean["track_id"], *S.T))
     assert len(got) == len(want)
     for g, w in zip(got, want):
@@ -76,11 +81,11 @@ def test_scores_match(spark, sf001, tracks):
         assert all(math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9) for a, b in zip(g[1:], w[1:]))
 
 
-def test_end_to_end_labels(spark, sf001, tracks, fitted):
+def test_end_to_end_labels(spark, folder, tracks, fitted):
     clean, _, _ = tracks
     _, labels, tie = fitted
     got = {}
-    for r in track_jobs.cluster_tracks_end_to_end(spark, sf001).collect():
+    for r in track_jobs.cluster_tracks_end_to_end(spark, folder).collect():
         got.setdefault((r["track_id"], r["loaded_at"]), []).append(r["cluster"])
     want, loose = {}, set()
     for key, lab, t in zip(zip(clean["track_id"], clean["loaded_at"]), labels, tie):
@@ -93,29 +98,29 @@ def test_end_to_end_labels(spark, sf001, tracks, fitted):
     assert not bad
 
 
-def test_eleven_dimensions(spark, sf001, tracks):
+def test_eleven_dimensions(spark, folder, tracks):
     _, Z, _ = tracks
     C, _, _, counts, _ = lloyd_reference(Z, even(Z, 9), 20)
-    rows = sorted(track_jobs.fit_track_features_11d(spark, sf001).collect(),
+    rows = sorted(track_jobs.fit_track_features_11d(spark, folder).collect(),
                   key=lambda r: r["cluster"])
     np.testing.assert_allclose([r["centroid"] for r in rows], C, rtol=1e-7, atol=1e-9)
     assert [r["n"] for r in rows] == list(counts)
 
 
-def test_profiles_shares_representatives(spark, sf001, tracks, fitted):
+def test_profiles_shares_representatives(spark, folder, tracks, fitted):
     clean, _, S = tracks
     C, labels, tie = fitted
     if tie.any():
         pytest.skip("near ties make per-cluster figures ambiguous on this data")
     frame = clean.assign(cluster=labels)
-    prof = {r["cluster"]: r for r in track_jobs.cluster_feature_profiles(spark, sf001).collect()}
+    prof = {r["cluster"]: r for r in track_jobs.cluster_feature_profiles(spark, folder).collect()}
     for j, grp in frame.groupby("cluster"):
         assert prof[j]["n"] == len(grp)
         assert prof[j]["tracks"] == grp["track_id"].nunique()
         for f in PROFILE:
             assert math.isclose(prof[j][f], grp[f].mean(), rel_tol=1e-9)
     share = {(r["artist_id"], r["cluster"]): (r["n"], r["share"])
-             for r in track_jobs.artist_cluster_share(spark, sf001).collect()}
+             for r in track_jobs.artist_cluster_share(spark, folder).collect()}
     counts = frame.groupby(["artist_id", "cluster"]).size()
     totals = frame.groupby("artist_id").size()
     assert len(share) == len(counts)
@@ -124,7 +129,7 @@ def test_profiles_shares_representatives(spark, sf001, tracks, fitted):
         assert math.isclose(share[(a, j)][1], n / totals[a], rel_tol=1e-12)
     d = sq(S, C)
     near = d.argmin(axis=1)
-    reps = {r["cluster"]: r for r in track_jobs.cluster_representatives(spark, sf001).collect()}
+    reps = {r["cluster"]: r for r in track_jobs.cluster_representatives(spark, folder).collect()}
     for j in np.unique(near):
         members = np.nonzero(near == j)[0]
         best = d[members, j].min()

@@ -35,15 +35,18 @@ def compare_label_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_run_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of stored runs: ids labelled by both, labelled differently, by one only."""
     return disagreements(label_runs(spark, folder))
 
 
 def label_run_contingency(spark: SparkSession, folder: str, run_a: str = "serial_rand42",
                           run_b: str = "gpu_block128") -> DataFrame:
+    """Counts of (label in run a, label in run b) over ids both runs label."""
     return contingency(label_runs(spark, folder), run_a, run_b)
 
 
 def run_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ids per stored run and label value, -1 included."""
     return _run_sizes(label_runs(spark, folder))
 
 

@@ -151,12 +151,14 @@ def point_centroid_distances(spark: SparkSession, folder: str,
 
 def assign_nearest_centroid(spark: SparkSession, folder: str,
                             start_set: str = "near9") -> DataFrame:
+    """Nearest centroid of a start set per clean point (lowest index on exact ties)."""
     C = start_centroids(spark, folder, start_set)
     return assign(clean_points(spark, folder), XYZ, C).select("id", "cluster")
 
 
 def assign_with_distance(spark: SparkSession, folder: str,
                          start_set: str = "near9") -> DataFrame:
+    """Nearest centroid of a start set per clean point, with its squared distance."""
     C = start_centroids(spark, folder, start_set)
     return (assign(clean_points(spark, folder), XYZ, C, distance="min_d2")
             .select("id", "cluster", "min_d2"))
@@ -192,14 +194,17 @@ def _two_epochs(spark: SparkSession, folder: str, empty: str) -> FitResult:
 
 
 def update_centroids_keep(spark: SparkSession, folder: str) -> DataFrame:
+    """Two epochs from a start with a duplicated centroid; an empty cluster keeps its centroid."""
     return _centroid_frame(spark, _two_epochs(spark, folder, "keep"))
 
 
 def update_centroids_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """Two epochs from a start with a duplicated centroid; an empty cluster moves to (0, 0, 0)."""
     return _centroid_frame(spark, _two_epochs(spark, folder, "origin"))
 
 
 def update_centroids_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Two epochs from a start with a duplicated centroid; an empty cluster leaves for good."""
     res = _two_epochs(spark, folder, "drop")
     rows = [(j, *(v if v is not None else [None] * 3), n, bool(res.dropped[j]))
             for j, v, n in res.centroid_rows()]

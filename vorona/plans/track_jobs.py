@@ -58,18 +58,22 @@ def read_tracks_typed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_track_features(spark: SparkSession, folder: str) -> DataFrame:
+    """track_id and the eleven clustering features as DOUBLE, every row kept."""
     return typed_features(spark, folder)
 
 
 def drop_missing_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Track rows where no feature is null or NaN."""
     return drop_missing(typed_features(spark, folder), TRACK_FEATURES)
 
 
 def drop_infinite_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Track rows where no feature is positive or negative infinity."""
     return drop_infinite(typed_features(spark, folder), TRACK_FEATURES)
 
 
 def invalid_feature_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature: null, NaN and infinite counts; a last row for whole rows and survivors."""
     return invalid_counts(typed_features(spark, folder), TRACK_FEATURES)
 
 
@@ -122,6 +126,7 @@ def fit_preparation(spark: SparkSession, folder: str) -> Preparation:
 
 
 def feature_scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, population deviation and scale of each feature over the clean rows."""
     m = fit_moments(clean_tracks(spark, folder), TRACK_FEATURES)
     rows = [(f, i, m.n, float(m.mean[i]), float(m.std[i]), float(m.scale[i]))
             for i, f in enumerate(TRACK_FEATURES)]
@@ -130,12 +135,14 @@ def feature_scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean row's features as (value - mean) / scale, in feature order."""
     clean = clean_tracks(spark, folder, ("track_id",))
     m = fit_moments(clean, TRACK_FEATURES)
     return clean.select("track_id", F.array(*m.standardised(named=False)).alias("features"))
 
 
 def feature_covariance(spark: SparkSession, folder: str) -> DataFrame:
+    """Covariance of the standardised features, one row per ordered pair."""
     cov = fit_moments(clean_tracks(spark, folder), TRACK_FEATURES).standardised_cov()
     d = len(TRACK_FEATURES)
     rows = [(i, j, float(cov[i, j])) for i in range(d) for j in range(d)]
@@ -143,6 +150,7 @@ def feature_covariance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pca_axes(spark: SparkSession, folder: str) -> DataFrame:
+    """Loadings of the three leading principal axes, largest loading positive."""
     axes = fit_preparation(spark, folder).axes
     rows = [(c, i, f, float(axes.loadings[c, i]))
             for c in range(axes.k) for i, f in enumerate(TRACK_FEATURES)]
@@ -150,6 +158,7 @@ def pca_axes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample variance of each of the three scores and its share of the total."""
     axes = fit_preparation(spark, folder).axes
     rows = [(c, float(v), float(r)) for c, (v, r) in enumerate(zip(axes.variance(), axes.ratio()))]
     return spark.createDataFrame(rows, "component int, variance double, ratio double")

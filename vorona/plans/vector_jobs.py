@@ -41,6 +41,7 @@ def lineitem_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_lineitem_points(spark: SparkSession, folder: str, k: int = 9, epochs: int = 10) -> DataFrame:
+    """K-means on (quantity, price / 1000, discount * 100) per order line, even start."""
     with LloydFitter(lineitem_points(spark, folder), Layout.of_columns(XYZ),
                      keep=LINEITEM_ORDER) as fitter:
         init = _even_init(fitter, LINEITEM_ORDER, k, XYZ)
@@ -67,6 +68,7 @@ def embedding_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, int]
 
 
 def fit_embeddings_64d(spark: SparkSession, folder: str, k: int = 9, epochs: int = 5) -> DataFrame:
+    """K-means on the embedding vectors of the most common length, even start by vec_id."""
     vectors, dim = embedding_vectors(spark, folder)
     with LloydFitter(vectors, Layout.of_vector("vec", dim), keep=["vec_id"]) as fitter:
         init = _even_init(fitter, ["vec_id"], k, "vec")

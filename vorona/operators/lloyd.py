@@ -57,8 +57,8 @@ EMPTY_RULES = ("keep", "origin", "drop")
 # Spark before reaching the driver (K rows per run per partition otherwise).
 MERGE_ON_DRIVER_MAX = 256
 
-# Cached points are coalesced so that a partition holds at least this many
-# rows: a task per few thousand rows costs more in scheduling than it computes.
+# The coordinates are cached in about n / this many partitions: a task per few
+# thousand rows costs more in scheduling than it computes.
 MIN_ROWS_PER_PARTITION = 250_000
 
 
@@ -265,13 +265,15 @@ class LloydFitter:
             fewer = picked.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
             fewer.count()
             cached.unpersist()
-            cached, parts = fewer, wanted
+            cached = fewer
         self.points = cached
-        # The epoch passes read only the coordinates; a scan of a cache that
-        # also holds keys and other columns costs several times more per pass.
-        self.coords = cached.select(*layout.input_columns()).persist(StorageLevel.MEMORY_AND_DISK)
+        # The epoch passes read only the coordinates (a cache that also holds
+        # keys costs several times more per pass), spread evenly over the
+        # partitions: an uneven input split would otherwise hold up every epoch.
+        self.coords = (cached.select(*layout.input_columns()).repartition(wanted)
+                       .persist(StorageLevel.MEMORY_AND_DISK))
         self.coords.count()
-        self._partitions = parts
+        self._partitions = wanted
         self._payload_key = f"{PAYLOAD_PROPERTY}.{uuid.uuid4().hex[:12]}"
         self._epoch_job: DataFrame | None = None
 

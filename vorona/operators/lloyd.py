@@ -57,9 +57,11 @@ EMPTY_RULES = ("keep", "origin", "drop")
 # Spark before reaching the driver (K rows per run per partition otherwise).
 MERGE_ON_DRIVER_MAX = 256
 
-# The coordinates are cached in about n / this many partitions: a task per few
-# thousand rows costs more in scheduling than it computes.
+# The coordinates are cached in at least n / MIN_ROWS_PER_PARTITION partitions,
+# and in as many as the cluster runs at once while each keeps MIN_ROWS_PER_TASK
+# rows: a task per few thousand rows costs more in scheduling than it computes.
 MIN_ROWS_PER_PARTITION = 250_000
+MIN_ROWS_PER_TASK = 20_000
 
 
 @dataclass
@@ -270,10 +272,12 @@ class LloydFitter:
         # The epoch passes read only the coordinates (a cache that also holds
         # keys costs several times more per pass), spread evenly over the
         # partitions: an uneven input split would otherwise hold up every epoch.
-        self.coords = (cached.select(*layout.input_columns()).repartition(wanted)
+        slots = points.sparkSession.sparkContext.defaultParallelism
+        spread = max(wanted, min(slots, -(-self.n // MIN_ROWS_PER_TASK)))
+        self.coords = (cached.select(*layout.input_columns()).repartition(spread)
                        .persist(StorageLevel.MEMORY_AND_DISK))
         self.coords.count()
-        self._partitions = wanted
+        self._partitions = spread
         self._payload_key = f"{PAYLOAD_PROPERTY}.{uuid.uuid4().hex[:12]}"
         self._epoch_job: DataFrame | None = None
 

@@ -111,3 +111,23 @@ def test_label_folder_keeps_rows_with_missing_fields(spark, tmp_path):
     (tmp_path / "r2.csv").write_text("cluster,other\n5,6\n")
     got = sorted(map(tuple, read_label_folder(spark, str(tmp_path)).collect()), key=repr)
     assert got == [("r1", 1, 2), ("r1", 3, None), ("r1", 4, None), ("r2", None, 5)]
+
+
+def test_trusted_csv_read_equals_strict_load(spark, tmp_path):
+    from vorona.sources import read_points_csv
+
+    rng = np.random.default_rng(5)
+    # made-up clean point files, many lines each, read in several splits
+    folder = tmp_path / "clean"
+    folder.mkdir()
+    for name in ("b.csv", "a.csv", "c.csv"):
+        rows = [",".join(f"{v:.6f}" for v in rng.normal(size=3)) for _ in range(400)]
+        (folder / name).write_text("x,y,z\n" + "\n".join(rows) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        fast = read_points_csv(spark, str(folder)).collect()
+        strict = load_point_lines(read_text_lines(spark, str(folder))).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [(r["id"], [r["x"], r["y"], r["z"]]) for r in sorted(fast, key=lambda r: r["id"])] == \
+        [(r["id"], list(r["features"])) for r in sorted(strict, key=lambda r: r["id"])]

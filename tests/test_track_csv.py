@@ -35,3 +35,10 @@ def test_csv_round_trip_and_preparation(spark, sf001, tmp_path):
     assert len(a) == len(b)
     assert all(x[0] == y[0] and all(abs(p - q) < 1e-9 for p, q in zip(x[1:], y[1:]))
                for x, y in zip(a, b))
+
+
+def test_written_scores_read_back_exactly(spark, sf001):
+    written = track_jobs.write_track_points_csv(spark, sf001)
+    prepared = track_jobs.prepare_track_points(spark, sf001)
+    assert written.exceptAll(prepared).count() == 0
+    assert prepared.exceptAll(written).count() == 0

@@ -32,7 +32,8 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
         at = F.col(pos).cast("int")
         return trim_blanks(F.when(at > 0, F.try_element_at(fields, at)))
 
-    return (data.join(headers, "path")
+    # one header row per file: broadcast, so the label lines never shuffle
+    return (data.join(F.broadcast(headers), "path")
                 .select(F.regexp_replace("file", r"\.csv$", "").alias("run"),
                         field("_id").try_cast("bigint").alias("id"),
                         field("_cl").try_cast("int").alias("cluster")))

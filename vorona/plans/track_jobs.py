@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vorona import sinks, workspace
@@ -266,17 +266,16 @@ def cluster_feature_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def artist_cluster_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per artist and cluster: rows and their share of the artist's rows.
 
-    Rows are counted per (artist, cluster) first, so the per-artist total
-    runs over at most K rows per artist, however many rows an artist has.
+    Rows are counted per (artist, cluster) first, with map-side partial
+    counts, so the per-artist total is a window over at most K rows per
+    artist, however many rows an artist has.
     """
     fit = fit_tracks(spark, folder, keep=("track_id", "loaded_at", "artist_id"))
     counts = _lagged_labels(fit).groupBy("artist_id", "cluster").agg(
         F.count(F.lit(1)).alias("n"))
     fit.fitter.close()
-    per_artist = counts.groupBy("artist_id").agg(F.sum("n").alias("_total"))
-    return (counts.join(per_artist, "artist_id")
-                  .select("artist_id", "cluster", "n",
-                          (F.col("n") / F.col("_total")).alias("share")))
+    total = F.sum("n").over(Window.partitionBy("artist_id"))
+    return counts.select("artist_id", "cluster", "n", (F.col("n") / total).alias("share"))
 
 
 def cluster_representatives(spark: SparkSession, folder: str) -> DataFrame:

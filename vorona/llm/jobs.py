@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vorona.llm.byte_bpe import decode_documents, encode_documents
 from vorona.llm.chat import rotate_perspectives
 from vorona.llm.line_dedup import drop_repeated_lines
 from vorona.llm.mixing import words_taken
 from vorona.llm.near_duplicates import near_duplicates
 from vorona.llm.secret_scan import KINDS, PATTERNS, find_secrets, spans_text
+from vorona.llm.vector_search import top_inner_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +55,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: shingles, group and whether it stays; groups share 85 % of three-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: number of tokens and the digests of its ids and of the bytes they decode to."""
+    coded = decode_documents(encode_documents(_table(spark, folder, "documents")))
+    return coded.select("doc_id", F.floor(F.length("tokens") / 4).alias("n_tokens"),
+                        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector id with all other vectors."""
+    return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

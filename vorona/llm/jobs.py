@@ -13,6 +13,7 @@ from vorona.llm.chat import rotate_perspectives
 from vorona.llm.line_dedup import drop_repeated_lines
 from vorona.llm.mixing import words_taken
 from vorona.llm.near_duplicates import near_duplicates
+from vorona.llm.perplexity import apply_text_rules
 from vorona.llm.secret_scan import KINDS, PATTERNS, find_secrets, spans_text
 from vorona.llm.vector_search import top_inner_products
 
@@ -67,3 +68,9 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector id with all other vectors."""
     return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def text_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: word and repetition counts, the base verdict, and the one with perplexity."""
+    return (apply_text_rules(_table(spark, folder, "documents"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))

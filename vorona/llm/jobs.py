@@ -13,7 +13,9 @@ from vorona.llm.chat import rotate_perspectives
 from vorona.llm.line_dedup import drop_repeated_lines
 from vorona.llm.mixing import words_taken
 from vorona.llm.near_duplicates import near_duplicates
+from vorona.llm.page_text import extract_main_text
 from vorona.llm.perplexity import apply_text_rules
+from vorona.llm.quality import fit_quality, score_quality
 from vorona.llm.secret_scan import KINDS, PATTERNS, find_secrets, spans_text
 from vorona.llm.vector_search import top_inner_products
 
@@ -74,3 +76,20 @@ def text_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: word and repetition counts, the base verdict, and the one with perplexity."""
     return (apply_text_rules(_table(spark, folder, "documents"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"))
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether its label was held out, its quality score and the verdict."""
+    docs = _table(spark, folder, "documents")
+    model = fit_quality(docs, _table(spark, folder, "labels").where(~_held_out()))
+    return score_quality(docs, model).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: its main text and the number of characters in it."""
+    return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

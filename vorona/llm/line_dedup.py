@@ -110,3 +110,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
                     F.when(F.col("keep_runs").isNull(), F.col("text")).otherwise(
                         kept_text(F.col("text"), F.col("keep_runs"))).alias("kept_text")))
+
+
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                           min_chars: int = 10) -> DataFrame:
+    """The rows of ``docs`` with only the kept lines in their text, all other columns as they are."""
+    bitmaps = keep_bitmaps(docs, id_col, text_col, min_chars).select(F.col("doc_id").alias("bitmap_id"), F.col("keep_runs").alias("bitmap_runs"))
+    text = F.when(F.col("bitmap_runs").isNull(), docs[text_col]).otherwise(kept_text(docs[text_col], F.col("bitmap_runs")))
+    return (docs.join(bitmaps, docs[id_col] == F.col("bitmap_id"), "left")
+            .select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns)))

@@ -14,8 +14,8 @@
    last every member outside the main component is compared with all others
    that it isn't connected to.  No candidate is given up.
 
-With 32 bands of 6 bins, two texts that share 85 % of their shingles miss each
-other in every band once in four million pairs.
+With 32 bands of 5 bins, two texts that share 80 % of their shingles miss each
+other in every band three times in a million pairs, at 85 % seven in a billion.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from vorona.llm.common import written
 from vorona.llm.components import connected_components
 from vorona.llm.word_hashes import hash_words, lowered, mixed, text_groups, windows
 
-BANDS, ROWS = 32, 6
+BANDS, ROWS = 32, 5
 #: Centres per bucket in the rounds after the first; the last round takes all that is left.
 MORE_CENTRES = (8, None)
 
@@ -190,3 +190,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (sketches.join(of_class, "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
+    gone = near_duplicates(docs, id_col, text_col, shingle, percent).where("not kept").select(F.col("doc_id").alias("gone_id"))
+    return docs.join(gone, docs[id_col] == F.col("gone_id"), "left_anti")

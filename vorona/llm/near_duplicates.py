@@ -7,15 +7,18 @@
    random order of its own (optimal densification), so short texts get as good
    a signature as long ones.  Rows of bins make up bands, bands make buckets.
 3. Candidates are star-shaped: every member of a bucket is compared with the
-   bucket's smallest member only, which bounds the pairs by the members.
-   Pairs are confirmed on the full sets, and the links joined to components.
+   bucket's centre only, which bounds the pairs by the members.  The centre is
+   the member that meets most others over all bands, usually the original of
+   the copies.  Pairs are confirmed on the full sets, the links joined to
+   components.
 4. A star can miss a link between two members that are both unlike its centre.
-   So buckets whose members are not yet connected get more centres, and at
-   last every member outside the main component is compared with all others
-   that it isn't connected to.  No candidate is given up.
+   So in buckets that are still in parts, members of different parts are
+   compared too, but for pairs that cannot be linked: shingles that no other
+   text in these buckets has are in no overlap, and bound it from above.  No
+   candidate is given up.
 
-With 32 bands of 5 bins, two texts that share 80 % of their shingles miss each
-other in every band three times in a million pairs, at 85 % seven in a billion.
+With 40 bands of 6 bins, two texts that share 80 % of their shingles miss each
+other in every band five times in a million pairs, at 85 % six in a billion.
 """
 
 from __future__ import annotations
@@ -32,9 +35,7 @@ from vorona.llm.common import written
 from vorona.llm.components import connected_components
 from vorona.llm.word_hashes import hash_words, lowered, mixed, text_groups, windows
 
-BANDS, ROWS = 32, 5
-#: Centres per bucket in the rounds after the first; the last round takes all that is left.
-MORE_CENTRES = (8, None)
+BANDS, ROWS = 40, 6
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -120,32 +121,46 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return possible.join(side("a"), "a").join(side("b"), "b").where(100 * common >= percent * union).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, centres: int | None) -> DataFrame:
-    """Pairs to compare next, from buckets whose members are not all connected.
+def _with_centres(members: DataFrame) -> DataFrame:
+    """``members`` with each bucket's centre and its set size: centre, n_centre."""
+    meetings = members.groupBy(F.col("node").alias("who")).agg(F.sum("members").alias("meets"))
+    centres = (members.join(meetings, F.col("node") == F.col("who")).groupBy(F.col("bucket").alias("in_bucket"))
+               .agg(F.max(F.struct("meets", "node", "n")).alias("top")))
+    return (members.join(centres, F.col("bucket") == F.col("in_bucket"))
+            .select("bucket", "node", "n", F.col("top.node").alias("centre"), F.col("top.n").alias("n_centre")))
 
-    Of the members outside the component of the bucket's centre and of that
-    component, ``centres`` each (all, if None) are compared with every member
-    that is not connected to them.
-    """
+
+def _split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that are in parts, each with its component and that of the centre."""
     of = components.select(F.col("node").alias("of"), "component")
     labelled = (members.join(of, F.col("node") == F.col("of"), "left")
-                .withColumn("component", F.coalesce("component", "node")).drop("of"))
-    ends = (labelled.groupBy(F.col("bucket").alias("in_bucket"))
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
-                 F.max(F.when(F.col("node") == F.col("centre"), F.col("component"))).alias("main"))
-            .where("low != high and members > 2").drop("low", "high"))
-    still_open = labelled.join(ends, F.col("bucket") == F.col("in_bucket")).drop("in_bucket")
-    outside = F.col("component") != F.col("main")
-    if centres is None:
-        chosen = still_open.where(outside)
-    else:
-        lot = F.pmod(F.xxhash64("node", "bucket"), F.col("members"))
-        chosen = still_open.where(lot < centres)
-    left = chosen.select("bucket", F.col("node").alias("x"), F.col("n").alias("n_x"), F.col("component").alias("of_x"))
-    right = still_open.select("bucket", F.col("node").alias("y"), F.col("n").alias("n_y"), F.col("component").alias("of_y"), "centre")
-    first = F.col("x") < F.col("y")
-    return (left.join(right, "bucket").where("of_x != of_y and x != centre and y != centre")
-            .select(F.when(first, F.col("x")).otherwise(F.col("y")).alias("a"), F.when(first, F.col("y")).otherwise(F.col("x")).alias("b"),
+                .select("bucket", "node", "n", "centre", F.coalesce("component", "node").alias("part")))
+    parts = (labelled.groupBy(F.col("bucket").alias("in_bucket"))
+             .agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("members"), F.min("n").alias("least"),
+                  F.max(F.when(F.col("node") == F.col("centre"), F.col("part"))).alias("main"))
+             # the only pair of a bucket of two has been compared
+             .where("low != high and members > 2"))
+    return labelled.join(parts, F.col("bucket") == F.col("in_bucket")).select("bucket", "node", "n", "centre", "part", "main", "least")
+
+
+def _pairs_between_parts(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of different parts of a bucket that may be linked.
+
+    A link needs percent / (100 + percent) of both sizes together in common.
+    """
+    inside = split.select(F.col("node").alias("inside")).distinct()
+    own = (sets.join(inside, F.col("node") == F.col("inside"), "left_semi").select("node", F.explode("shingles").alias("shingle"))
+           .groupBy("shingle").agg(F.min("node").alias("owner"), F.count("*").alias("texts")).where("texts = 1")
+           .groupBy("owner").agg(F.count("*").alias("own")))
+    shared = F.col("n") - F.coalesce("own", F.lit(0))
+    able = written(split.join(own, F.col("node") == F.col("owner"), "left").withColumn("shared", shared)
+                   .where((100 + percent) * F.col("shared") >= percent * (F.col("n") + F.col("least"))), "split-buckets")
+    left = able.where("part != main").select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("node", "n", "part", "shared")))
+    right = able.select("bucket", "centre", *(F.col(c).alias(f"{c}_y") for c in ("node", "n", "part", "shared")))
+    enough = (100 + percent) * F.least("shared_x", "shared_y") >= percent * (F.col("n_x") + F.col("n_y"))
+    first = F.col("node_x") < F.col("node_y")
+    return (left.join(right, "bucket").where((F.col("part_x") != F.col("part_y")) & (F.col("node_y") != F.col("centre")) & enough)
+            .select(F.when(first, F.col("node_x")).otherwise(F.col("node_y")).alias("a"), F.when(first, F.col("node_y")).otherwise(F.col("node_x")).alias("b"),
                     F.col("n_x").alias("n_a"), F.col("n_y").alias("n_b")))
 
 
@@ -170,18 +185,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     placed = (classes.join(usable.withColumnRenamed("set_key", "key"), (F.col("node") == F.col("doc_id")) & (F.col("set_key") == F.col("key")))
               .select("node", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket")))
-    shared = placed.groupBy(F.col("bucket").alias("in_bucket")).agg(F.min(F.struct("node", "n")).alias("centre"), F.count("*").alias("members"))
-    members = written(placed.join(shared.where("members > 1"), F.col("bucket") == F.col("in_bucket"))
-                      .select("bucket", "node", "n", F.col("centre.node").alias("centre"), F.col("centre.n").alias("n_centre")), "bucket-members")
+    shared = placed.groupBy(F.col("bucket").alias("in_bucket")).agg(F.count("*").alias("members")).where("members > 1")
+    members = written(placed.join(shared, F.col("bucket") == F.col("in_bucket")).select("bucket", "node", "n", "members"), "bucket-members")
+    members = written(_with_centres(members), "bucket-centres")
     sets = written(_with_sets(texts.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle)
                    .dropDuplicates(["node"]), "shingle-sets")
 
     star = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"), F.col("n_centre").alias("n_a"), F.col("n").alias("n_b"))
     components = connected_components(_confirmed(star, sets, percent))
-    for centres in MORE_CENTRES:
-        links = written(_confirmed(_open_pairs(members, components, centres), sets, percent), "more-links")
-        if not links.isEmpty():
-            components = connected_components(links.unionAll(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    links = written(_confirmed(_pairs_between_parts(_split_buckets(members, components), sets, percent), sets, percent), "more-links")
+    if not links.isEmpty():
+        components = connected_components(links.unionAll(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     of_class = (classes.join(components.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left")
                 .select("set_key", F.coalesce("component", "node").alias("component_id")))

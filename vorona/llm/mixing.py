@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vorona.llm.common import WORD, text_or_empty, written
 
 #: Documents of a source that are lined up within one task.
-BUCKET_DOCS = 20_000
+BUCKET_DOCS = 2_000
 #: Slots that one row of the slot list stands for before it is dealt out.
 SLOT_CHUNK = 10_000
 #: Rounds of the permutation; each swaps about half of all pairs it looks at.
@@ -141,7 +141,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         F.col("source").alias("of"), F.col("block").alias("taken_block"), "shard", "slot", "pass")
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
-    pieces = (blocks.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("taken_block")))
+    # slots are made from a short list of sources, which Spark would take for a table to broadcast
+    pieces = (blocks.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("taken_block")))
               .select("source", "start", "shard", "slot", "pass", first.alias("first"), (end - first).alias("words")))
     documents = (lined.join(targets.select(F.col("source").alias("of"), "source_size", "target"),
                             F.col("source").eqNullSafe(F.col("of")))

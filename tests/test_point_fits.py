@@ -187,7 +187,7 @@ def test_config_runs(spark, folder, clean):
         got.setdefault(r["config"], {})[r["id"]] = r["cluster"]
     for c in cfg.itertuples():
         if c.init == "given" and c.start_set is None:
-            assert c.config not in got
+            assert set(got[c.config].values()) == {-1} and len(got[c.config]) == len(ids)
             continue
         C0 = even(X, c.k) if c.init == "even" else start_set(folder, c.start_set)
         tol = None if c.tol is None or np.isnan(c.tol) else c.tol

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 # A strict decimal number: optional sign, digits with an optional point and
 # further digits, or a point and digits, then an optional exponent; or one of
-# the words nan, inf, infinity in any case with an optional sign.
+# the words nan, inf, infinity in any case with an optional sign.  It ends in
+# \z because $ would also match before a line break at the end.
 NUMBER_PATTERN = (
-    r"^(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([e][+-]?[0-9]+)?|nan|inf|infinity)$"
+    r"^(?i)[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([e][+-]?[0-9]+)?|nan|inf|infinity)\z"
 )
 
 _INF = float("inf")

@@ -45,8 +45,9 @@ class Moments:
 
     def standardised(self, named: bool = True) -> list[Column]:
         """``(v - mean) / scale`` per feature, named after the feature."""
-        cols = [(F.col(f) - F.lit(float(m))) / F.lit(float(s))
-                for f, m, s in zip(self.features, self.mean, self.scale)]
+        # a constant feature is exactly 0, not the rounding error of its mean
+        cols = [(F.col(f) - F.lit(float(m))) / F.lit(float(s)) if s else F.lit(0.0)
+                for f, m, s in zip(self.features, self.mean, self.std)]
         return [c.alias(f) for c, f in zip(cols, self.features)] if named else cols
 
 

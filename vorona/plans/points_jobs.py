@@ -350,12 +350,12 @@ def resume_fit_after_stop(spark: SparkSession, folder: str, stop_at: int = 40,
 # -- configurations -------------------------------------------------------------------------
 
 def _deterministic_runs(spark: SparkSession, folder: str, pf: PointFit) -> list[RunSpec]:
-    """One run per even or given configuration that can be built.
+    """One run per even or given configuration.
 
     A configuration that names no start set, a start set that does not exist
     or one whose size differs from its k, an unknown empty rule or a
-    negative epoch budget cannot be fitted; it is left out with a warning
-    rather than failing every other configuration.
+    negative epoch budget cannot be fitted.  It counts as one of no epochs:
+    every label is -1, there is no inertia and all clusters are empty.
     """
     configs = [c for c in fit_configs(spark, folder) if c["init"] in ("even", "given")]
     evens = pf.even_many(sorted({c["k"] for c in configs
@@ -377,7 +377,8 @@ def _deterministic_runs(spark: SparkSession, folder: str, pf: PointFit) -> list[
             tol = c["tol"] if c["tol"] is not None and c["tol"] == c["tol"] else None
             runs.append(RunSpec(c["config"], init, c["max_iters"], empty=c["empty"], tol=tol))
         except ValueError as exc:
-            warnings.warn(f"configuration {c['config']} skipped: {exc}", stacklevel=2)
+            warnings.warn(f"configuration {c['config']} not fitted: {exc}", stacklevel=2)
+            runs.append(RunSpec(c["config"], np.zeros((max(c["k"] or 0, 1), 3)), 0))
     return runs
 
 

@@ -1,4 +1,6 @@
-"""Read a folder of label files (one ``<run>.csv`` per run) into one table.
+"""Read a folder of label files into one table.
+
+A run is one file ``<run>.csv`` or one folder ``<run>`` of part files.
 
 Files may differ in layout (``id,cluster`` or ``id,x,y,z,cluster``, any
 column order): each file's header is read and ``id`` and ``cluster`` are
@@ -13,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vorona.functions.numeric import trim_blanks
-from vorona.sources.text_lines import read_text_lines
+from vorona.sources.text_lines import decoded, read_text_lines
 
 
 def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows ``run`` (file name without ``.csv``), ``id``, ``cluster``."""
-    lines = read_text_lines(spark, folder, glob="*.csv").withColumn(
-        "line", F.regexp_replace("line", "\r$", ""))
+    """Rows ``run`` (name of the file or of its folder of part files, without ``.csv``), ``id``, ``cluster``."""
+    lines = read_text_lines(spark, folder, glob="*.csv", nested=True).withColumn(
+        "line", F.regexp_replace("line", r"\r\z", ""))
     names = F.transform(F.split("line", ",", -1), trim_blanks)
     headers = (lines.where(F.col("line_no") == 1)
                     .select("path", F.array_position(names, "id").alias("_id"),
@@ -32,8 +34,10 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
         at = F.col(pos).cast("int")
         return trim_blanks(F.when(at > 0, F.try_element_at(fields, at)))
 
-    # one header row per file: broadcast, so the label lines never shuffle
-    return (data.join(F.broadcast(headers), "path")
-                .select(F.regexp_replace("file", r"\.csv$", "").alias("run"),
+    # part files belong to the run that their folder is named after
+    folder_name = F.element_at(F.split(decoded("path"), "/"), -2)
+    name = F.when(F.col("file").startswith("part-"), folder_name).otherwise(F.col("file"))
+    return (data.join(headers, "path")
+                .select(F.regexp_replace(name, r"\.csv\z", "").alias("run"),
                         field("_id").try_cast("bigint").alias("id"),
                         field("_cl").try_cast("int").alias("cluster")))

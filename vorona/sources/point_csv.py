@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vorona.operators.positions import with_positions
+from vorona.sources.text_lines import decoded
 
 
 def read_points_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
@@ -24,7 +25,7 @@ def read_points_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> Data
     schema = T.StructType([T.StructField(n, T.DoubleType()) for n in names])
     # tagged in the scan itself: file, split start, and the row's order inside its task
     tagged = reader.schema(schema).csv(path).select(
-        F.col("_metadata.file_name").alias("_file"),
+        decoded("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         *[F.col(f"`{n}`") for n in names])

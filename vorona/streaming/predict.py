@@ -23,13 +23,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vorona.operators.assign import assign
 from vorona.operators.cleaning import TRACK_FEATURES, drop_invalid, select_features
 from vorona.plans.track_jobs import Preparation, fit_tracks
 from vorona.sinks.commits import CommitLog
+from vorona.streaming.ingest import NEVER
 from vorona.sources.tables import TRACKS_SCHEMA
 
 XYZ = ["x", "y", "z"]
@@ -59,7 +60,8 @@ def fit_track_model(spark: SparkSession, folder: str) -> TrackModel:
 
 def track_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
     return (spark.readStream.schema(TRACKS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+            .option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxFileAge", NEVER).parquet(source))
 
 
 def run_label_stream(spark: SparkSession, model: TrackModel, source: str, output: str,
@@ -72,6 +74,11 @@ def run_label_stream(spark: SparkSession, model: TrackModel, source: str, output
     query.awaitTermination()
 
 
+def utc_day(time: Column) -> Column:
+    """Calendar date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
+
+
 def _record_to(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         CommitLog(batch.sparkSession, path).write(batch, f"batch-{batch_id:09d}")
@@ -82,7 +89,7 @@ def run_daily_counts_stream(spark: SparkSession, model: TrackModel, source: str,
                             checkpoint: str, files_per_trigger: int = 1) -> None:
     """Update the per-day counts tables from every file now in ``source``, then stop."""
     labelled = model.label(track_stream(spark, source, files_per_trigger)).withColumn(
-        "day", F.to_date("loaded_at"))
+        "day", utc_day(F.col("loaded_at")))
     rows = labelled.groupBy("day", "cluster").agg(F.count(F.lit(1)).alias("n_rows"))
     tracks = (labelled.dropDuplicates(["day", "cluster", "track_id"])
                       .groupBy("day", "cluster").agg(F.count(F.lit(1)).alias("n_tracks")))

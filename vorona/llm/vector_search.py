@@ -54,14 +54,14 @@ def _search(k: int):
     def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if not len(queries) or not len(candidates):
             return schema.empty_table()
-        q, c = matrix(queries["codes"]).astype(float), np.ascontiguousarray(matrix(candidates["codes"]).T.astype(float))
+        q, c = matrix(queries["codes"]).astype(float), np.ascontiguousarray(matrix(candidates["c_codes"]).T.astype(float))
         exact = np.abs(q).max(initial=0) * np.abs(c).max(initial=0) * len(c) < EXACT
         if exact:
             squares = np.cumsum((c * c)[::-1], axis=0)[::-1]
             rest = [np.sqrt(squares[at]) for at in range(0, len(c), DIMENSIONS)]
         else:  # whole numbers of any size, one by one
-            q, c = matrix(queries["codes"]).astype(object), matrix(candidates["codes"]).T.astype(object)
-        rows, ids = candidates["row"].to_numpy(), candidates["vec_id"].to_numpy()
+            q, c = matrix(queries["codes"]).astype(object), matrix(candidates["c_codes"]).T.astype(object)
+        rows, ids = candidates["c_row"].to_numpy(), candidates["c_vec_id"].to_numpy()
         out = []
         for vector, row, vec_id in zip(q, queries["row"].to_pylist(), queries["vec_id"].to_pylist()):
             # one more than k, as the query itself may be among them
@@ -103,7 +103,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
                 .select("size", F.col(own).cast("long").alias(own), other, "row", "vec_id", "codes"))
 
     queries = dealt(coded.where("asks"), "q", n_q, "c", n_c).groupBy("size", "q", "c")
-    candidates = dealt(coded, "c", n_c, "q", n_q).groupBy("size", "q", "c")
+    # names of their own, as both sides come from one table
+    candidates = (dealt(coded, "c", n_c, "q", n_q)
+                  .select("size", "q", "c", *(F.col(c).alias(f"c_{c}") for c in ("row", "vec_id", "codes"))).groupBy("size", "q", "c"))
     found = queries.cogroup(candidates).applyInArrow(_search(k), "query long, query_id long, row long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "row"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

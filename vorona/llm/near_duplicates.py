@@ -12,10 +12,9 @@
    the copies.  Pairs are confirmed on the full sets, the links joined to
    components.
 4. A star can miss a link between two members that are both unlike its centre.
-   So in buckets that are still in parts, members of different parts are
-   compared too, but for pairs that cannot be linked: shingles that no other
-   text in these buckets has are in no overlap, and bound it from above.  No
-   candidate is given up.
+   So texts of buckets that are still in parts are looked up by their rare
+   shingles too: a prefix filter finds every pair of different parts that can
+   be linked, and hardly any other.  No candidate is given up.
 
 With 40 bands of 6 bins, two texts that share 80 % of their shingles miss each
 other in every band five times in a million pairs, at 85 % six in a billion.
@@ -130,8 +129,12 @@ def _with_centres(members: DataFrame) -> DataFrame:
             .select("bucket", "node", "n", F.col("top.node").alias("centre"), F.col("top.n").alias("n_centre")))
 
 
-def _split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of the buckets that are in parts, each with its component and that of the centre."""
+def _split_texts(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Texts of the buckets that are in parts: node, n, part, least, apart.
+
+    ``part`` is the text's component, ``least`` the smallest set it shares a
+    bucket with, ``apart`` whether it is cut off from the centre of a bucket.
+    """
     of = components.select(F.col("node").alias("of"), "component")
     labelled = (members.join(of, F.col("node") == F.col("of"), "left")
                 .select("bucket", "node", "n", "centre", F.coalesce("component", "node").alias("part")))
@@ -140,26 +143,36 @@ def _split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
                   F.max(F.when(F.col("node") == F.col("centre"), F.col("part"))).alias("main"))
              # the only pair of a bucket of two has been compared
              .where("low != high and members > 2"))
-    return labelled.join(parts, F.col("bucket") == F.col("in_bucket")).select("bucket", "node", "n", "centre", "part", "main", "least")
+    return (labelled.join(parts, F.col("bucket") == F.col("in_bucket")).groupBy("node")
+            .agg(F.max("n").alias("n"), F.max("part").alias("part"), F.min("least").alias("least"), F.max(F.expr("part != main")).alias("apart")))
 
 
 def _pairs_between_parts(split: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of members of different parts of a bucket that may be linked.
+    """Pairs of texts of different parts that may be linked (a prefix filter).
 
     A link needs percent / (100 + percent) of both sizes together in common.
+    Shingles that only one part has are in no overlap.  The others are put in
+    one order for all texts, rare ones first.  The first one that two texts
+    share bounds their overlap by what is left of either text from there on,
+    so a text is looked up by those shingles only that leave it enough.
     """
-    inside = split.select(F.col("node").alias("inside")).distinct()
-    own = (sets.join(inside, F.col("node") == F.col("inside"), "left_semi").select("node", F.explode("shingles").alias("shingle"))
-           .groupBy("shingle").agg(F.min("node").alias("owner"), F.count("*").alias("texts")).where("texts = 1")
-           .groupBy("owner").agg(F.count("*").alias("own")))
-    shared = F.col("n") - F.coalesce("own", F.lit(0))
-    able = written(split.join(own, F.col("node") == F.col("owner"), "left").withColumn("shared", shared)
-                   .where((100 + percent) * F.col("shared") >= percent * (F.col("n") + F.col("least"))), "split-buckets")
-    left = able.where("part != main").select("bucket", *(F.col(c).alias(f"{c}_x") for c in ("node", "n", "part", "shared")))
-    right = able.select("bucket", "centre", *(F.col(c).alias(f"{c}_y") for c in ("node", "n", "part", "shared")))
-    enough = (100 + percent) * F.least("shared_x", "shared_y") >= percent * (F.col("n_x") + F.col("n_y"))
+    def enough(left: Column | str, sizes: Column) -> Column:
+        return (100 + percent) * F.col(left) >= percent * sizes
+
+    held = written(sets.withColumnRenamed("node", "of").join(split, F.col("of") == F.col("node"))
+                   .select("node", "n", "part", "least", "apart", F.explode("shingles").alias("shingle")), "split-shingles")
+    between = (held.groupBy(F.col("shingle").alias("common")).agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("texts"))
+               .where("low != high").select("common", "texts"))
+    ordered = (held.join(between, F.col("shingle") == F.col("common")).groupBy("node", "n", "part", "least", "apart")
+               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle")), asc=False).alias("rest")))
+    # rare ones last here, so an element's place is the number of elements left from it on
+    keys = written(ordered.select("node", "n", "part", "least", "apart", F.posexplode("rest").alias("before", "at"))
+                   .select("node", "n", "part", "apart", F.col("at.shingle").alias("shingle"), (F.col("before") + 1).alias("left"), "least")
+                   .where(enough("left", F.col("n") + F.col("least"))).where(100 * F.col("left") >= percent * F.col("n")), "split-keys")
+    x, y = (keys.select("shingle", "apart", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "part", "left"))) for side in "xy")
     first = F.col("node_x") < F.col("node_y")
-    return (left.join(right, "bucket").where((F.col("part_x") != F.col("part_y")) & (F.col("node_y") != F.col("centre")) & enough)
+    return (x.where("apart").drop("apart").join(y.drop("apart"), "shingle")
+            .where((F.col("part_x") != F.col("part_y")) & enough("left_x", F.col("n_x") + F.col("n_y")) & enough("left_y", F.col("n_x") + F.col("n_y")))
             .select(F.when(first, F.col("node_x")).otherwise(F.col("node_y")).alias("a"), F.when(first, F.col("node_y")).otherwise(F.col("node_x")).alias("b"),
                     F.col("n_x").alias("n_a"), F.col("n_y").alias("n_b")))
 
@@ -193,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     star = members.where("node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"), F.col("n_centre").alias("n_a"), F.col("n").alias("n_b"))
     components = connected_components(_confirmed(star, sets, percent))
-    links = written(_confirmed(_pairs_between_parts(_split_buckets(members, components), sets, percent), sets, percent), "more-links")
+    links = written(_confirmed(_pairs_between_parts(_split_texts(members, components), sets, percent), sets, percent), "more-links")
     if not links.isEmpty():
         components = connected_components(links.unionAll(components.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 

@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pytest
 
-from vorona.operators.point_files import (file_summary, load_point_lines, points_by_position,
+from vorona.operators.point_files import (file_summary, first_faults, load_point_lines, points_by_position,
                                           rejected_lines, split_lines)
 from vorona.operators.positions import with_positions
+from vorona.plans.point_file_jobs import load_faultless_files
 from vorona.sources.label_files import read_label_folder
 from vorona.sources.text_lines import read_text_lines
 
@@ -131,3 +133,32 @@ def test_trusted_csv_read_equals_strict_load(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [(r["id"], [r["x"], r["y"], r["z"]]) for r in sorted(fast, key=lambda r: r["id"])] == \
         [(r["id"], list(r["features"])) for r in sorted(strict, key=lambda r: r["id"])]
+
+
+# Made-up files that a load without tolerance must stop at, and what it reports.
+STOPS = {
+    "fine.csv": (["x,y", "1,2", "3,4,abc\r"], (True, 2, None, None, None, None)),
+    "header.csv": (["x,y"], (True, 0, None, None, None, None)),
+    "bare.csv": (["", "1"], (False, 0, 1, None, "no_columns", None)),
+    "short.csv": (["x,y,z", "1,2,3", "1,2"], (False, 1, 3, 2, "missing", None)),
+    "comma.csv": (["x,y", "1,"], (False, 0, 2, 1, "missing", None)),
+    "blank.csv": (["x,y", "1,2", "", "a,b"], (False, 1, 3, 0, "missing", None)),
+    "gap.csv": (["x,y,z", "1,,3"], (False, 0, 2, 1, "not_numeric", "")),
+    "text.csv": (["x,y,z", "1, b "], (False, 0, 2, 1, "not_numeric", " b ")),
+}
+
+
+def test_first_faults(spark):
+    got = first_faults(lines_frame(spark, {f: lines for f, (lines, _) in STOPS.items()})).collect()
+    assert {r.file: tuple(r)[1:] for r in got} == {f: want for f, (_, want) in STOPS.items()}
+
+
+def test_faultless_load_raises(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n3,4\n")
+    assert load_faultless_files(spark, str(tmp_path)).count() == 2
+    (tmp_path / "b.csv").write_text("x,y\n1,2\n3,?\n")
+    with pytest.raises(ValueError, match=r"b\.csv, line 3, column 1: not_numeric \?"):
+        load_faultless_files(spark, str(tmp_path))
+    (tmp_path / "c.csv").write_text("")
+    with pytest.raises(ValueError, match=r"c\.csv: no lines"):
+        load_faultless_files(spark, str(tmp_path))

@@ -17,7 +17,7 @@ repeated rows do not matter, and cluster numbers are compared as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -83,6 +83,15 @@ def _split_exactly(pairs: DataFrame, members: list[str], n: int) -> list[tuple[l
     return out
 
 
+def identical_groups_of(names: DataFrame, runs: DataFrame) -> DataFrame:
+    """:func:`identical_groups` for all runs in ``names``; those without labels form one more group."""
+    silent = (names.select("run").distinct().join(runs, "run", "left_anti")
+                   .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+                   .where(F.size("runs") > 0)
+                   .select("runs", F.size("runs").cast("bigint").alias("n_runs"), F.lit(0).cast("bigint").alias("n_labels")))
+    return identical_groups(runs).unionByName(silent)
+
+
 def disagreements(runs: DataFrame) -> DataFrame:
     """run_a < run_b: n_common, n_differ, n_only (see module notes)."""
     spark = runs.sparkSession
@@ -132,3 +141,46 @@ def contingency(runs: DataFrame, run_a: str, run_b: str) -> DataFrame:
 def run_cluster_sizes(runs: DataFrame) -> DataFrame:
     """Distinct ids per run and label value (-1 included)."""
     return distinct_pairs(runs).groupBy("run", "cluster").agg(F.count(F.lit(1)).alias("n"))
+
+
+def agreement(runs: DataFrame) -> DataFrame:
+    """run_a < run_b: n_common, same_groups, ari (adjusted Rand index, six decimals).
+
+    Cluster numbers do not matter, only which ids are together.  An id with
+    several labels in a run is left out of that run.  Ids that all runs label
+    alike are counted once as a pattern before runs are paired, so the pairing
+    works on patterns, not on ids.
+    """
+    labels = (runs.groupBy("id", "run").agg(F.min("cluster").alias("cluster"), F.max("cluster").alias("high"))
+                  .where("cluster = high"))
+    patterns = (labels.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("run", "cluster"))).alias("seen"))
+                      .groupBy("seen").agg(F.count(F.lit(1)).alias("m")))
+    cells = (patterns.select(F.explode("seen").alias("a"), "seen", "m").select("a", F.explode("seen").alias("b"), "m")
+                     .where("a.run < b.run")
+                     .groupBy(F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b"),
+                              F.col("a.cluster").alias("in_a"), F.col("b.cluster").alias("in_b"))
+                     .agg(F.sum("m").alias("m")))
+
+    def pairs_in(m: str) -> Column:
+        return F.sum(F.col(m).cast("double") * (F.col(m) - 1) / 2)
+
+    def per_side(label: str, name: str) -> DataFrame:
+        return (cells.groupBy("run_a", "run_b", label).agg(F.sum("m").alias("m")).groupBy("run_a", "run_b")
+                     .agg(pairs_in("m").alias(name), F.count(F.lit(1)).alias(f"groups_{name}")))
+
+    both = cells.groupBy("run_a", "run_b").agg(F.sum("m").alias("n"), pairs_in("m").alias("together"), F.count(F.lit(1)).alias("groups"))
+    sizes = runs.select("run").distinct().join(labels.groupBy("run").agg(F.count(F.lit(1)).alias("ids")), "run", "left")
+    a, b = (sizes.select(F.col("run").alias(f"run_{s}"), F.coalesce("ids", F.lit(0)).alias(f"ids_{s}")) for s in "ab")
+    keys = ["run_a", "run_b"]
+    every = (a.join(b, F.col("run_a") < F.col("run_b")).join(both, keys, "left")
+              .join(per_side("in_a", "in_a"), keys, "left").join(per_side("in_b", "in_b"), keys, "left")
+              .withColumn("n", F.coalesce("n", F.lit(0))))
+    possible = F.col("n").cast("double") * (F.col("n") - 1) / 2
+    expected = F.col("in_a") / possible * F.col("in_b")
+    # both runs put all ids together, or none with another
+    trivial = (F.col("in_a") == F.col("in_b")) & ((F.col("in_a") == 0) | (F.col("in_a") == possible))
+    index = (F.when(F.col("n") < 2, None).when(trivial, 1.0)
+              .otherwise((F.col("together") - expected) / ((F.col("in_a") + F.col("in_b")) / 2 - expected)))
+    same = ((F.col("ids_a") == F.col("n")) & (F.col("ids_b") == F.col("n"))
+            & ((F.col("n") == 0) | ((F.col("groups") == F.col("groups_in_a")) & (F.col("groups") == F.col("groups_in_b")))))
+    return every.select("run_a", "run_b", F.col("n").alias("n_common"), same.alias("same_groups"), F.round(index, 6).alias("ari"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vorona.operators.cleaning import drop_invalid
-from vorona.operators.compare import (contingency, disagreements, identical_groups,
+from vorona.operators.compare import (agreement, contingency, disagreements, identical_groups, identical_groups_of,
                                       run_cluster_sizes as _run_sizes)
+from vorona.operators.label_lines import label_files, labels_by_header
 from vorona.operators.views import view_density
 from vorona.sources.label_files import read_label_folder
 from vorona.sources.tables import read_table
@@ -29,6 +30,17 @@ def compare_label_folder(spark: SparkSession, label_folder: str) -> DataFrame:
     return identical_groups(read_label_folder(spark, label_folder))
 
 
+def read_mixed_label_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of a results folder whose files have different layouts, columns taken by name."""
+    return labels_by_header(spark.read.parquet(f"{folder}/label_lines.parquet"))
+
+
+def check_result_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the runs of a results folder whose labelings are identical, runs without labels too."""
+    lines = spark.read.parquet(f"{folder}/label_lines.parquet")
+    return identical_groups_of(label_files(lines), labels_by_header(lines))
+
+
 def compare_label_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Group the stored runs whose labelings are identical."""
     return identical_groups(label_runs(spark, folder))
@@ -39,6 +51,11 @@ def label_run_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return disagreements(label_runs(spark, folder))
 
 
+def label_run_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of stored runs: whether they found the same groups, however numbered."""
+    return agreement(label_runs(spark, folder))
+
+
 def label_run_contingency(spark: SparkSession, folder: str, run_a: str = "serial_rand42",
                           run_b: str = "gpu_block128") -> DataFrame:
     """Counts of (label in run a, label in run b) over ids both runs label."""

@@ -149,4 +149,7 @@ def score_quality(docs: DataFrame, model: RuleScore, id_col: str = "doc_id", tex
 def good_documents(docs: DataFrame, model: RuleScore, text_col: str = "text", least: float = 0.7) -> DataFrame:
     """The rows of ``docs`` that score ``least`` or more, with all their columns."""
     measured, _ = with_statistics(docs.select(F.struct("*").alias("row"), text_or_empty(text_col).alias("text")))
-    return measured.where(rule_score(model) >= least).select("row.*")
+    scored = measured.select("row", rule_score(model).alias("score"))
+    # Spark moves a filter on a plain column below the statistics, which it then computes
+    # once per rule; a filter on a generated column stays above them
+    return scored.select("row", F.explode(F.array("score")).alias("final_score")).where(F.col("final_score") >= least).select("row.*")

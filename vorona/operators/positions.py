@@ -17,9 +17,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vorona.workspace import ensure_checkpoint_dir
 
+# Ranges that a search for a few positions cuts the rows into, and the sampled
+# rows behind each bound.  The driver sees their product in keys.
+RANGES = 128
+ROWS_PER_BOUND = 32
+
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -61,8 +67,38 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column],
                   .drop("_part", "_seq", "_lo", "_start"))
 
 
-def rows_at_positions(df: DataFrame, order_by: Sequence[str | Column],
+def rows_at_positions(df: DataFrame, order_by: Sequence[str],
                       positions: Sequence[int], pos_col: str = "pos") -> DataFrame:
-    """Only the rows whose position is in ``positions`` (a small list)."""
-    wanted = sorted(set(int(p) for p in positions))
-    return with_positions(df, order_by, pos_col).where(F.col(pos_col).isin(wanted))
+    """Only the rows whose position is in ``positions`` (a small list).
+
+    The first order column is cut into about ``RANGES`` ranges at values of a
+    random sample.  One pass counts the rows per range, which shows where the
+    wanted positions lie, and only the rows of those ranges are sorted.  The
+    result is exact whatever the sample: it only decides how even the ranges are.
+    """
+    key = F.col(order_by[0])
+    sample = (df.select(key.alias("key")).where(F.col("key").isNotNull())
+              .orderBy(F.rand(42)).limit(RANGES * ROWS_PER_BOUND).sort("key").collect())
+    bounds = F.array(*(F.lit(r["key"]) for r in sample[::ROWS_PER_BOUND]))
+    bounds = bounds.cast(T.ArrayType(df.schema[order_by[0]].dataType))
+    # nulls come first, as they do in the sort
+    steps = F.array(*(F.lit(2 ** i) for i in reversed(range(RANGES.bit_length()))))
+    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= key, at + step).otherwise(at))
+    in_range = F.when(key.isNull(), -1).otherwise(found)    # bounds up to the key, by binary search
+    sizes = {r["range"]: r["n"] for r in
+             df.groupBy(in_range.alias("range")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    before = kept = 0
+    chosen, position_of = [], {}        # position among the chosen rows -> position in df
+    for r, n in sorted(sizes.items()):
+        inside = [int(p) for p in set(positions) if before <= p < before + n]
+        if inside:
+            chosen.append(r)
+            position_of |= {p - before + kept: p for p in inside}
+            kept += n
+        before += n
+    if not chosen:
+        return df.where(F.lit(False)).withColumn(pos_col, F.lit(None).cast("bigint"))
+    moved = F.create_map(*(F.lit(p) for pair in position_of.items() for p in pair))
+    return (with_positions(df.where(in_range.isin(chosen)), order_by, pos_col)
+            .where(F.col(pos_col).isin(list(position_of)))
+            .withColumn(pos_col, F.element_at(moved.cast("map<bigint,bigint>"), F.col(pos_col))))

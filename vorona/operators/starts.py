@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vorona.operators.positions import rows_at_positions
@@ -36,11 +36,11 @@ def random_positions(n: int, k: int, seed: int) -> list[int]:
     return [int(p) for p in rng.integers(0, n, size=k)]
 
 
-def rows_for_positions(points: DataFrame, order_by: Sequence[str | Column],
+def rows_for_positions(points: DataFrame, order_by: Sequence[str],
                        positions: Sequence[int], value_cols: Sequence[str],
                        extra: Sequence[str] = ()) -> list[dict]:
     """The row at each requested position, in request order (repeats kept)."""
-    picked = (rows_at_positions(points.select(*extra, *value_cols, *_order_names(order_by)),
+    picked = (rows_at_positions(points.select(*dict.fromkeys([*extra, *value_cols, *order_by])),
                                 order_by, positions)
               .select("pos", *extra, *value_cols).collect())
     by_pos = {r["pos"]: r.asDict() for r in picked}
@@ -50,10 +50,6 @@ def rows_for_positions(points: DataFrame, order_by: Sequence[str | Column],
     return [by_pos[p] for p in positions]
 
 
-def _order_names(order_by: Sequence[str | Column]) -> list[str]:
-    return [c for c in order_by if isinstance(c, str)]
-
-
 def start_matrix(rows: Sequence[dict], value_cols: Sequence[str]) -> np.ndarray:
     return np.array([[float(r[c]) for c in value_cols] for r in rows], dtype=np.float64)
 
@@ -68,16 +64,6 @@ def even_start(points: DataFrame, order_by: Sequence[str], k: int,
     return start_matrix(rows, value_cols), rows
 
 
-def random_start(points: DataFrame, order_by: Sequence[str], k: int, seed: int,
-                 value_cols: Sequence[str], n: int | None = None,
-                 extra: Sequence[str] = ()) -> tuple[np.ndarray, list[dict]]:
-    """Centroid j = row at the j-th seeded uniform draw of a position."""
-    n = points.count() if n is None else n
-    positions = random_positions(n, k, seed)
-    rows = rows_for_positions(points, order_by, positions, value_cols, extra)
-    return start_matrix(rows, value_cols), rows
-
-
 def given_start(start_centroids: DataFrame, start_set: str,
                 value_cols: Sequence[str] = ("x", "y", "z")) -> np.ndarray:
     """Centroids of one named start set, ordered by cluster index."""

@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from vorona.operators.cleaning import (TRACK_FEATURES, drop_infinite, drop_inval
 from vorona.operators.lloyd import FitResult, Layout, LloydFitter, RunSpec
 from vorona.operators.pca import Axes, Moments, fit_axes, fit_moments
 from vorona.operators.positions import with_positions
-from vorona.operators.starts import even_positions
+from vorona.operators.starts import even_start
 from vorona.sources.tables import read_table
 
 XYZ = ["x", "y", "z"]
@@ -199,20 +198,12 @@ def fit_track_features_11d(spark: SparkSession, folder: str, epochs: int = 20) -
         c.alias(f"z_{f}") for c, f in zip(m.standardised(named=False), TRACK_FEATURES)])
     zcols = [f"z_{f}" for f in TRACK_FEATURES]
     with LloydFitter(z, Layout.of_columns(zcols), keep=ORDER) as fitter:
-        init = _even_rows(fitter.points, m.n, K, zcols)
+        init = even_start(fitter.points, ORDER, K, zcols, n=m.n)[0]
         res = fitter.fit([RunSpec("tracks11", init, epochs)])["tracks11"]
     rows = [(j, v, n) for j, v, n in res.centroid_rows()]
     return spark.createDataFrame(rows, "cluster int, centroid array<double>, n bigint")
 
 
-def _even_rows(df: DataFrame, n: int, k: int, cols: Sequence[str]) -> np.ndarray:
-    positions = even_positions(n, k)
-    picked = (with_positions(df, ORDER).where(F.col("pos").isin(sorted(set(positions))))
-              .select("pos", *cols).collect())
-    at = {r["pos"]: [float(r[c]) for c in cols] for r in picked}
-    return np.array([at[p] for p in positions])
-
-
 @dataclass
 class TrackFit:
     prep: Preparation
@@ -228,7 +219,7 @@ def fit_tracks(spark: SparkSession, folder: str, keep: Sequence[str] = ("track_i
     scored = prep.apply(typed_features(spark, folder, [c for c in cols if c not in TRACK_FEATURES]
                                        ), [*cols])
     fitter = LloydFitter(scored, Layout.of_columns(XYZ), keep=cols)
-    init = _even_rows(fitter.points, prep.moments.n, K, XYZ)
+    init = even_start(fitter.points, ORDER, K, XYZ, n=prep.moments.n)[0]
     res = fitter.fit([RunSpec("tracks", init, epochs)])["tracks"]
     return TrackFit(prep, res, fitter)
 

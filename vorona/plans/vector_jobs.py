@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from vorona.functions.numeric import is_finite
 from vorona.operators.cleaning import drop_invalid
 from vorona.operators.lloyd import Layout, LloydFitter, RunSpec
-from vorona.operators.positions import with_positions
-from vorona.operators.starts import even_positions
+from vorona.operators.starts import even_positions, even_start, rows_for_positions
 from vorona.sources.tables import read_table
 
 XYZ = ["x", "y", "z"]
@@ -18,19 +17,6 @@ LINEITEM_ORDER = ["l_orderkey", "l_linenumber", "l_partkey", "l_suppkey", "l_ext
                   "l_shipdate", "l_quantity", "l_discount"]
 
 
-def _even_init(fitter: LloydFitter, order: list[str], k: int, value: str | list[str]) -> np.ndarray:
-    n = fitter.points.count()
-    positions = even_positions(n, k)
-    cols = [value] if isinstance(value, str) else value
-    picked = (with_positions(fitter.points, order).where(F.col("pos").isin(sorted(set(positions))))
-              .select("pos", *cols).collect())
-    if isinstance(value, str):
-        at = {r["pos"]: list(r[value]) for r in picked}
-    else:
-        at = {r["pos"]: [r[c] for c in cols] for r in picked}
-    return np.array([at[p] for p in positions], dtype=np.float64)
-
-
 def lineitem_points(spark: SparkSession, folder: str) -> DataFrame:
     """(quantity, price / 1000, discount * 100) per usable order line."""
     li = drop_invalid(read_table(spark, folder, "lineitem"),
@@ -44,7 +30,7 @@ def fit_lineitem_points(spark: SparkSession, folder: str, k: int = 9, epochs: in
     """K-means on (quantity, price / 1000, discount * 100) per order line, even start."""
     with LloydFitter(lineitem_points(spark, folder), Layout.of_columns(XYZ),
                      keep=LINEITEM_ORDER) as fitter:
-        init = _even_init(fitter, LINEITEM_ORDER, k, XYZ)
+        init = even_start(fitter.points, LINEITEM_ORDER, k, XYZ, n=fitter.n)[0]
         res = fitter.fit([RunSpec("lineitem", init, epochs)])["lineitem"]
     rows = [(j, *(v if v is not None else [None] * 3), n) for j, v, n in res.centroid_rows()]
     return spark.createDataFrame(rows, "cluster int, x double, y double, z double, n bigint")
@@ -71,7 +57,8 @@ def fit_embeddings_64d(spark: SparkSession, folder: str, k: int = 9, epochs: int
     """K-means on the embedding vectors of the most common length, even start by vec_id."""
     vectors, dim = embedding_vectors(spark, folder)
     with LloydFitter(vectors, Layout.of_vector("vec", dim), keep=["vec_id"]) as fitter:
-        init = _even_init(fitter, ["vec_id"], k, "vec")
+        rows = rows_for_positions(fitter.points, ["vec_id"], even_positions(fitter.n, k), ["vec"])
+        init = np.array([r["vec"] for r in rows])
         res = fitter.fit([RunSpec("embeddings", init, epochs)])["embeddings"]
     rows = [(j, v, n) for j, v, n in res.centroid_rows()]
     return spark.createDataFrame(rows, "cluster int, centroid array<double>, n bigint")

@@ -5,10 +5,11 @@ texts.  Tasks count their own runs with NumPy and hand on one row per distinct
 run; Spark adds them up and works out the probabilities, from single bytes to
 whole runs, with joins on the runs' shorter ends.
 
-For scoring, the model is two arrays: the runs' hashes in sorted order, and
-the log probability of each run's last byte.  Every scored run was counted, so
-one search per byte is enough.  Hashes have ``HASH_BITS`` bits; that bounds
-the arrays, which every task gets, to 2^24 entries however large the corpus.
+Every run keeps its own probability.  Most bytes of a corpus end one of its
+most common runs, so tasks look these up in two sorted arrays of bounded size.
+All other runs stay in a table as long as the corpus asks for: tasks hand on
+how often a text has each of them, and Spark joins these counts to the table.
+No run in that join is common, so none is a hot key.
 
 Repetitive text is too easy to predict and gibberish too hard.  A document
 passes if its bits per byte lie within its language's band, taken from the
@@ -19,6 +20,7 @@ the mean of so few bytes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vorona.llm.common import written
-from vorona.llm.word_hashes import hash_words, is_space, mixed, text_groups, windows
+from vorona.llm.word_hashes import hash_words, is_space, text_groups, windows
 
 ORDER = 5
-HASH_BITS = 24
+#: Runs that every task gets at most; the others are joined.  The results do not depend on it.
+COMMON_RUNS = 4_000_000
 #: Distinct runs that a counting task holds before it adds equal ones up.
 HELD_RUNS = 4_000_000
 SYMBOLS = b"#*$%&|<>"
@@ -44,7 +47,8 @@ def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     n = max(len(data) - ORDER + 1, 0)
     codes = np.zeros(n, np.int64)
     for k in range(ORDER):
-        codes = (codes << 8) | data[k:k + n]
+        codes <<= 8
+        codes |= data[k:k + n]
     inside = np.ones(n, bool)
     for k in range(1, ORDER):  # runs that would reach into the next text
         cut = offsets[1:-1] - k
@@ -116,28 +120,35 @@ def _kneser_ney(counts: DataFrame) -> DataFrame:
     return shorter
 
 
-def _slot(runs: np.ndarray) -> np.ndarray:
-    return (mixed(runs.astype(np.uint64)) >> np.uint64(64 - HASH_BITS)).astype(np.int32)
+class RunModel(NamedTuple):
+    """Bits that the last byte of each run takes."""
 
+    #: The common runs in order, then one number above all runs, so that every search ends at an entry.
+    runs: np.ndarray
+    bits: np.ndarray
+    #: (run, bits) of all other runs; None if there are none.
+    others: DataFrame | None
 
-def fit_model(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """The model of all texts: sorted run hashes and, beside each, bits for the last byte.
 
-    Runs whose hashes meet share the entry of the most common one.
-    """
+def fit_model(docs: DataFrame, text_col: str = "text") -> RunModel:
+    """The model of all texts, with an entry for every distinct run."""
     texts = docs.select(F.col(text_col).cast("string"))
     counts = texts.mapInArrow(_count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     model = _kneser_ney(written(counts, "byte-runs"))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_slot(rows.column(0).to_numpy())), *rows.columns[1:]], ["slot", "n", "p"])
-
-    entries = (model.select("run", "n", "p").mapInArrow(hashed, "slot int, n long, p double")
-               .groupBy("slot").agg((-F.log2(F.max_by("p", "n"))).cast("float").alias("bits")).toArrow())
-    slots, bits = entries["slot"].to_numpy(), entries["bits"].to_numpy()
-    order = np.argsort(slots)
-    return slots[order], bits[order]
+    # an eighth of a doubling per level: a few hundred levels, however large the corpus
+    level = F.floor(8 * F.log2("n"))
+    least, held = 0, 0
+    for row in sorted(model.groupBy(level.alias("level")).agg(F.count("*").alias("runs")).collect(), reverse=True):
+        held += row["runs"]
+        if held > COMMON_RUNS:
+            least = row["level"] + 1
+            break
+    entries = model.select("run", (-F.log2("p")).cast("float").alias("bits"), level.alias("level"))
+    common = entries.where(F.col("level") >= least).select("run", "bits").toArrow()
+    runs, bits = common["run"].to_numpy(), common["bits"].to_numpy()
+    order = np.argsort(runs)
+    return RunModel(np.append(runs[order], 1 << 8 * ORDER), np.append(bits[order], np.float32(0)),
+                    entries.where(F.col("level") < least).select("run", "bits") if least else None)
 
 
 def _repeated_words(hashes: np.ndarray, size: int) -> int:
@@ -157,46 +168,85 @@ def _repeated_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def text_statistics(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id",
+class _Search:
+    """Places of runs in a sorted array: a guess by hash first, a binary search where that is wrong."""
+
+    def __init__(self, runs: np.ndarray) -> None:
+        self.runs, self.shift = runs, np.uint64(62 - len(runs).bit_length())
+        self.guess = np.zeros(1 << 64 - int(self.shift), np.int32)
+        self.guess[self._slot(runs)] = np.arange(len(runs), dtype=np.int32)
+
+    def _slot(self, runs: np.ndarray) -> np.ndarray:
+        return ((runs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).view(np.int64)
+
+    def __call__(self, runs: np.ndarray) -> np.ndarray:
+        at = self.guess[self._slot(runs)]
+        wrong = np.flatnonzero(self.runs[at] != runs)
+        at[wrong] = np.searchsorted(self.runs, runs[wrong])
+        return at
+
+
+def _counts_per_text(codes: np.ndarray, text: np.ndarray, n_texts: int) -> pa.Array:
+    """For each text its distinct runs and how often it has them; ``text`` is the text that each run is in."""
+    found, times = np.unique((text << 8 * ORDER) | codes, return_counts=True)
+    ends = np.searchsorted(found, np.arange(n_texts + 1) << 8 * ORDER)
+    runs = pa.StructArray.from_arrays([pa.array(found & ((1 << 8 * ORDER) - 1)), pa.array(times)], ["run", "times"])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)
+
+
+def text_statistics(docs: DataFrame, model: RunModel, id_col: str = "doc_id",
                     text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Per row: doc_id, lang, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, bits_per_byte, bits_error.
 
+    ``model`` is that of the same texts, so it knows every run.
     ``bits_per_byte`` is the base-2 logarithm of the perplexity and
     ``bits_error`` its standard error, both null for texts shorter than a run.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.runs, model.bits))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots, bits = shared.value
+        runs, bits = shared.value
+        search = _Search(runs)
         symbol = np.isin(np.arange(256), list(SYMBOLS))
         for rows in batches:
-            numbers, surprise = [], []
-
-            for _, data, offsets in text_groups(rows.column(2)):
+            for first, data, offsets in text_groups(rows.column(2)):
                 def per_text(flags: np.ndarray) -> np.ndarray:
                     return np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
 
                 hashes, firsts = hash_words(data, offsets)
                 codes, before = _runs(data, offsets)
-                each = bits[np.searchsorted(slots, _slot(codes))].astype(float) if len(codes) else np.empty(0)
-                with np.errstate(invalid="ignore"):
-                    n = np.diff(before)
-                    mean, square = (np.diff(np.concatenate([[0.0], np.cumsum(x)])[before]) / n for x in (each, each * each))
-                    surprise.append(np.stack([mean, np.sqrt(np.maximum(square - mean * mean, 0) / n)]))
-                numbers.append(np.stack([
+                at = search(codes)
+                other = runs[at] != codes
+                each = bits[at].astype(float)
+                each[other] = 0
+                n_runs = np.diff(before)
+                sums = [np.diff(np.concatenate([[0.0], np.cumsum(x)])[before]) for x in (each, each * each)]
+                text = np.repeat(np.arange(len(n_runs)), n_runs)
+                numbers = np.stack([
                     np.diff(firsts), per_text(~is_space(data) & ((data & 0xC0) != 0x80)), per_text(symbol[data]),
                     [_repeated_lines(data[a:b].tobytes()) for a, b in zip(offsets[:-1], offsets[1:])],
-                    [_repeated_words(hashes[a:b], 5) for a, b in zip(firsts[:-1], firsts[1:])]]))
-            if numbers:
-                table = np.concatenate(numbers, axis=1).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), *map(pa.array, table),
-                                                  *(pa.array(x, from_pandas=True) for x in np.concatenate(surprise, axis=1))],
-                                                 ["doc_id", "lang", *names, "bits_per_byte", "bits_error"])
+                    [_repeated_words(hashes[a:b], 5) for a, b in zip(firsts[:-1], firsts[1:])], n_runs]).astype(np.int64)
+                of = rows.slice(first, len(n_runs))
+                yield pa.RecordBatch.from_arrays(
+                    [of.column(0), of.column(1), *map(pa.array, numbers), *map(pa.array, sums), _counts_per_text(codes[other], text[other], len(n_runs))],
+                    ["doc_id", "lang", *names, "n_runs", "bits", "squares", "others"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(measure, f"doc_id {kind}, lang string, {', '.join(f'{n} long' for n in names)}, bits_per_byte double, bits_error double"))
+    measured = (docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+                .mapInArrow(measure, f"doc_id {kind}, lang string, {', '.join(f'{n} long' for n in names)}, n_runs long, bits double, squares double, others array<struct<run:long,times:long>>"))
+    bits, squares = F.col("bits"), F.col("squares")
+    if model.others is not None:
+        measured = written(measured.withColumn("row", F.monotonically_increasing_id()), "text-runs")
+        joined = measured.select("row", F.inline("others")).join(model.others.select("run", F.col("bits").cast("double").alias("each")), "run")
+        rest = joined.groupBy("row").agg(F.sum(F.col("times") * F.col("each")).alias("more_bits"),
+                                         F.sum(F.col("times") * F.col("each") * F.col("each")).alias("more_squares"))
+        measured = measured.drop("others").join(rest, "row", "left")
+        bits, squares = bits + F.coalesce("more_bits", F.lit(0.0)), squares + F.coalesce("more_squares", F.lit(0.0))
+    n = F.nullif(F.col("n_runs"), F.lit(0))
+    mean = bits / n
+    return measured.select("doc_id", "lang", *names, mean.alias("bits_per_byte"),
+                           F.sqrt(F.greatest(squares / n - mean * mean, F.lit(0.0)) / n).alias("bits_error"))
 
 
 def apply_text_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:

@@ -36,6 +36,14 @@ def test_top_vectors_match_all_products(spark):
     assert vector_search.top_inner_products(df.where("false"), F.lit(True)).collect() == []
 
 
+def test_head_ends_without_its_end_tag():
+    head = "<html><head><meta charset=utf-8><title>Name</title><noscript><img src=x>none</noscript><style>p {}</style>\n"
+    for body in ("<p>One</p><p>Two", "<div>One</div>Two", "One<p>Two", "</head><body><p>One<p>Two"):
+        blocks = page_text.page_blocks(head + body)
+        assert [block.text for block in blocks] == ["One", "Two"]
+        assert not any("<head>" in block.path for block in blocks)
+
+
 def test_main_text_of_pages_in_unseen_layouts(spark):
     article = "<h1>The &amp; title</h1><p><b>First  part<br>goes on.</b><p>Second\n part."
     pages = [f'<nav><a href="/">Home</a></nav><div class="cookie-notice">We use cookies</div><article>{article}</article><footer>All rights</footer>',

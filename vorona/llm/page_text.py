@@ -40,6 +40,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 SPACING = frozenset(("br", "td", "th", "img"))
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style template noscript iframe svg object".split())
+#: What may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("title meta link base basefont bgsound style script noscript noframes template head html".split())
 #: Opening one of these ends an open one of the same kind.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 
@@ -71,11 +73,17 @@ class _Blocks(HTMLParser):
                 del self.open[k:]
                 return
 
+    def leave_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.leave("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in SPACING:
             self.text.append(" ")
         elif tag not in INLINE:
             self.end_block()
+        if tag not in IN_HEAD:
+            self.leave_head()
         if tag in VOID:
             return
         if tag == "body":
@@ -95,6 +103,8 @@ class _Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         tags = {tag for tag, _ in self.open}
         if not tags & UNSEEN:
             self.text.append(data)

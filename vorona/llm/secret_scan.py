@@ -1,13 +1,15 @@
 """Credentials in text: known patterns, and strings that look random.
 
 Patterns find assigned passwords and tokens, access key ids and long hex
-strings.  Beyond these, every long run of key characters is a candidate.  Its
-encoding is inferred from the characters in it, and three tests ask whether it
-could be a uniform random string in that encoding:
+strings.  Beyond these, every long run of key characters is a candidate, and
+so is every long part of it between the marks that also separate words, as a
+key may stand in a path.  The encoding is inferred from the characters, and
+tests ask whether it could be a uniform random string in that encoding:
 
 * chi-squared: are all symbols of the alphabet equally common?
 * runs: do high and low symbols alternate as often as chance has it?
 * serial correlation: is a symbol independent of the one before?
+* common letters, for strings of letters only: are there as few as chance has it?
 
 Ordinary text fails them.  How many strings to dismiss is decided by the
 Benjamini-Hochberg procedure within each class of encoding and length, because
@@ -36,6 +38,8 @@ PATTERNS = {
 }
 #: A candidate for the randomness tests, as long as the tests need to tell anything.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+)"
+#: Marks that may belong to a key; the others end it.  A key is a longest run for one of these sets.
+KEY_MARKS = ("+/", "_-", "+", "/", "_", "-", "")
 #: Alphabets in order of their values, from narrow to wide.
 ALPHABETS = {
     "hex": "0123456789abcdef",
@@ -46,6 +50,14 @@ ALPHABETS = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
+#: Alphabets of strings without digits and marks.
+LETTERS = {
+    "lower": "abcdefghijklmnopqrstuvwxyz",
+    "upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+}
+#: Letters that make up well over half of most texts, but 8 of 26 of a random string.
+COMMON_LETTERS = "aeinorst"
 FALSE_DISMISSALS = 0.05
 KINDS = (*PATTERNS, "random")
 
@@ -76,21 +88,23 @@ def _upper_tail(z: Column) -> Column:
 
 
 def _encoding(string: Column) -> Column:
-    """The narrowest alphabet that a string with both letters and digits fits, else null."""
-    fits = reduce(lambda rest, item: F.when(F.length(F.translate(string, item[1], "")) == 0, F.lit(item[0])).otherwise(rest),
-                  reversed(ALPHABETS.items()), F.lit(None).cast("string"))
-    return F.when(string.rlike("[0-9]") & string.rlike("[A-Za-z]"), fits)
+    """The narrowest alphabet that a string with letters fits, else null."""
+    def narrowest(alphabets: dict[str, str]) -> Column:
+        return reduce(lambda rest, item: F.when(F.length(F.translate(string, item[1], "")) == 0, F.lit(item[0])).otherwise(rest),
+                      reversed(alphabets.items()), F.lit(None).cast("string"))
+
+    return F.when(string.rlike("^[A-Za-z]+$"), narrowest(LETTERS)).when(string.rlike("[A-Za-z]"), narrowest(ALPHABETS))
 
 
 def randomness(strings: DataFrame, col: str = "string") -> DataFrame:
     """``strings`` with its encoding and the p-value of being uniformly random in it.
 
     Adds encoding and p (null for strings in no known encoding).  A small p
-    means that a random string would rarely look like this one.  The three
+    means that a random string would rarely look like this one.  The
     tests are combined by Bonferroni's rule, which holds although they depend
     on each other.
     """
-    of = F.create_map(*(F.lit(x) for item in ALPHABETS.items() for x in item))
+    of = F.create_map(*(F.lit(x) for item in (ALPHABETS | LETTERS).items() for x in item))
     n, size = F.col("test_n"), F.col("test_size")
     coded = (strings.withColumn("encoding", _encoding(F.col(col)))
              .withColumn("test_alphabet", F.element_at(of, F.col("encoding")))
@@ -111,7 +125,11 @@ def randomness(strings: DataFrame, col: str = "string") -> DataFrame:
     middle = (size - 1) / 2
     product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - middle) * (p["b"] - middle))
     serial_z = F.abs(product) / (F.sqrt(n - 1) * (size * size - 1) / 12)
-    p = F.least(F.lit(1.0), 3 * F.least(_upper_tail(chi_z), 2 * _upper_tail(runs_z), 2 * _upper_tail(serial_z)))
+    least = F.least(_upper_tail(chi_z), 2 * _upper_tail(runs_z), 2 * _upper_tail(serial_z))
+    share = len(COMMON_LETTERS) / 26
+    common = n - F.length(F.translate(F.lower(F.col(col)), COMMON_LETTERS, ""))
+    common_z = (common - 0.5 - n * share) / F.sqrt(n * share * (1 - share))
+    p = F.least(F.lit(1.0), F.when(F.col("encoding").isin(*LETTERS), 4 * F.least(least, _upper_tail(common_z))).otherwise(3 * least))
     return coded.withColumn("p", F.when(F.col("encoding").isNotNull(), p)).drop("test_alphabet", "test_size", "test_codes", "test_n")
 
 
@@ -140,11 +158,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     null and empty texts have no spans, rows with a null or repeated id are
     scanned like any other, an empty table gives an empty result, other
     columns are ignored.
+
+    Of ``random`` findings within one another only the longest is kept.
     """
     text = F.col("text")
     scanned = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     known = F.concat(*(_spans(text, kind, *rule) for kind, rule in PATTERNS.items()))
-    others = _spans(text, "random", CANDIDATE, 1, 0)
+    runs = (_spans(text, "random", rf"(?<![A-Za-z0-9{marks}])([A-Za-z0-9{marks}]{{20,}}+)", 1, 0) for marks in KEY_MARKS)
+    others = F.when(F.rlike(text, F.lit(CANDIDATE)), F.array_distinct(F.concat(*runs))).otherwise(F.filter(known, lambda _: F.lit(False)))
     found = written(
         scanned.select("doc_id", "text", known.alias("known"), others.alias("others"))
         .select("doc_id", "known", F.transform(
@@ -160,7 +181,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     same = (F.col("encoding") == F.col("of")) & (F.col("length_class") == F.col("long"))
     random = (tested.join(cutoffs, same, "left")
               .where(F.col("cutoff").isNull() | (-10 * F.log10(F.greatest("p", F.lit(1e-40))) < F.col("cutoff")))
-              .groupBy("row").agg(F.collect_list("span").alias("random")))
+              .groupBy("row").agg(F.collect_list("span").alias("random"))
+              .withColumn("random", F.filter("random", lambda s: ~F.exists("random", lambda t: (t != s) & (t["start"] <= s["start"]) & (s["end"] <= t["end"])))))
     return (found.select("row", "doc_id", "known").join(random, "row", "left")
             .select("doc_id", F.array_sort(F.concat("known", F.coalesce("random", F.filter("known", lambda _: F.lit(False))))).alias("spans")))
 

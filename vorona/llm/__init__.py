@@ -14,4 +14,7 @@ tables of a folder.  Nothing outside this package imports it.
 * ``vector_search``   - exact top-k inner products
 * ``page_text``       - main text of web pages
 * ``near_duplicates`` - groups of near-duplicate documents
+* ``periodic_runs``   - stretches of text that repeat the same words
+* ``spelling``        - words grouped under their most common spelling
+* ``url_filter``      - web addresses judged by rules and host reputation
 """

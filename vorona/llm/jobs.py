@@ -14,12 +14,19 @@ from vorona.llm.line_dedup import drop_repeated_lines
 from vorona.llm.mixing import words_taken
 from vorona.llm.near_duplicates import near_duplicates
 from vorona.llm.page_text import extract_main_text
+from vorona.llm.periodic_runs import collapse_runs
 from vorona.llm.perplexity import apply_text_rules
 from vorona.llm.quality import fit_quality, score_quality
 from vorona.llm.secret_scan import KINDS, PATTERNS, find_secrets, spans_text
+from vorona.llm.spelling import spelling_variants
+from vorona.llm.url_filter import judge_urls
 from vorona.llm.vector_search import top_inner_products
 
 
+#: Addresses with a fixed verdict: a host with its subdomains, and the start of the path.
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -93,3 +100,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per web page: its main text and the number of characters in it."""
     return extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the one repeated most often, and digests of all runs and of the text without them."""
+    times = F.transform("runs", lambda run: F.struct(
+        (-run["length"] / run["period"]).alias("order"), run["start"].alias("start"), run["period"].alias("period"), run["length"].alias("length")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (collapse_runs(docs).withColumn("most", F.array_min(times))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    F.sha2(F.encode(F.array_join(lines, ""), "UTF-8"), 256).alias("runs_sha256"),
+                    F.sha2(F.encode("collapsed", "UTF-8"), 256).alias("collapsed_sha256")))
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """Per common word: its count, its near words, and the spelling that it is a variant of."""
+    return spelling_variants(docs).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page: host and path of its address, the rule that fits it, and whether it may stay."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")

@@ -180,12 +180,45 @@ def test_bad_specs_are_refused():
         RunSpec("r", np.zeros((2, 3)), 5, empty="nan")
 
 
-def test_partial_sums_merged_by_spark_equal_direct(spark, blobs, monkeypatch):
+def test_broadcast_centroids_equal_those_of_the_job(spark, blobs, monkeypatch):
     import vorona.operators.lloyd as lloyd
 
     direct, labels_a = fit(spark, blobs, blobs[:5], 10)
-    monkeypatch.setattr(lloyd, "MERGE_ON_DRIVER_MAX", 0)
-    merged, labels_b = fit(spark, blobs, blobs[:5], 10)
-    np.testing.assert_allclose(merged.centroids, direct.centroids, rtol=1e-12, atol=1e-12)
-    assert list(merged.counts) == list(direct.counts)
+    monkeypatch.setattr(lloyd, "PROPERTY_BYTES", 0)
+    shared, labels_b = fit(spark, blobs, blobs[:5], 10)
+    assert np.array_equal(direct.centroids, shared.centroids)
     assert labels_a == labels_b
+
+
+def test_blocks_save_distances(spark):
+    """Far groups: most blocks belong to one centroid, and nothing changes in the result."""
+    rng = np.random.default_rng(2)
+    X = np.vstack([c + rng.normal(size=(4000, 3)) for c in rng.normal(scale=20, size=(6, 3))])
+    C = X[::4000]
+    df, cols = points_frame(spark, X)
+    with LloydFitter(df, Layout.of_columns(cols)) as f:
+        res = f.fit([RunSpec("r", C, 15)], track_changes=True)["r"]
+        assert f.distances < 15 * len(X) * len(C) / 4
+    centroids, _, _, counts, trace = lloyd_reference(X, C, 15)
+    assert np.allclose(res.centroids, centroids, rtol=1e-9) and np.array_equal(res.counts, counts)
+    assert np.allclose([(t.max_move, t.inertia) for t in res.trace], trace, rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("dims", [1, 3, 6])
+def test_many_centroids_match_all_distances(spark, dims):
+    """Ten thousand centroids on a grid: many exact ties, repeated and inactive centroids."""
+    rng = np.random.default_rng(dims)
+    C = rng.integers(0, 24, size=(10_000, dims)).astype(float)
+    active = rng.random(len(C)) < 0.9
+    X = rng.integers(0, 48, size=(700, dims)) / 2
+    want = np.empty(len(X), dtype=int)
+    for i, x in enumerate(X):
+        d = ((x - C) ** 2).sum(axis=1)
+        want[i] = np.where(active, d, np.inf).argmin()
+    df, cols = points_frame(spark, X)
+    with LloydFitter(df, Layout.of_columns(cols)) as f:
+        got = {r["id"]: r["c0"] for r in f.labels([(C, active)]).collect()}
+        (n, sse), = f.evaluate([(C, active)])
+    assert got == dict(enumerate(want))
+    assert np.array_equal(n, np.bincount(want, minlength=len(C)))
+    assert np.isclose(sse.sum(), ((X - C[want]) ** 2).sum())

@@ -1,22 +1,17 @@
 """K-means by Lloyd's algorithm: one distributed aggregation per epoch.
 
-The points stay where they are (persisted once); every epoch ships only the
-current centroids to the tasks and brings back, per run and cluster, the
-member count, the coordinate sums, the squared-distance sum and the number
-of points whose label changed.  The driver turns those K x (D + 3) numbers
-into the next centroids.  Several runs (configurations, values of K) share a
-single pass over the points per epoch.
-
-Per batch the assignment is vectorised with NumPy inside ``mapInArrow``:
-squared distances are summed dimension by dimension in the same left-to-right
-order as the column expressions of :mod:`vorona.operators.assign`, and
-``argmin`` keeps the lowest index on exact ties.  Each task yields one small
-block of partial sums; when there are more than ``MERGE_ON_DRIVER_MAX``
-partitions the blocks are first merged by a Spark ``groupBy`` so that the
-driver never receives more than a bounded number of rows per epoch.  Below
-that, the per-epoch DataFrame is built and planned once per fit: each
-epoch's centroids reach the tasks as a job-local property, so an epoch
-costs one job run and no new query plan.
+Only the coordinates are cached, once, packed into blocks of near points: each task
+splits its own rows at medians, so nothing is shuffled, and a block keeps its bounding
+box, sum and scatter.  Every epoch ships the current centroids to the tasks.  Where
+the box shows that one centroid is nearer than all others to every point of a block,
+the block's sum counts for it and no distance is computed; the points of the other
+blocks find their centroid through :mod:`vorona.operators.nearest`.  The bounds are
+exact, so labels are those of a plain loop over all distances.
+
+Per run, each task returns the member counts, coordinate sums, squared-distance sums
+and changed labels of its clusters as one small array, and there are at most
+``TASKS_PER_CORE`` tasks per core, so what the driver adds up depends on the cluster
+and on K, not on the points.  Several runs (configurations, values of K) share a pass.
 
 Rules:
 
@@ -45,6 +40,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vorona.operators.assign import assign
+from vorona.operators.nearest import CentroidIndex
 from vorona.sinks.commits import CommitLog
 
 # The NumPy kernels below run in Python workers.  Shipping this module by
@@ -53,15 +50,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EMPTY_RULES = ("keep", "origin", "drop")
 
-# Above this many input partitions the per-task partial sums are merged by
-# Spark before reaching the driver (K rows per run per partition otherwise).
-MERGE_ON_DRIVER_MAX = 256
-
-# The coordinates are cached in at least n / MIN_ROWS_PER_PARTITION partitions,
-# and in as many as the cluster runs at once while each keeps MIN_ROWS_PER_TASK
-# rows: a task per few thousand rows costs more in scheduling than it computes.
-MIN_ROWS_PER_PARTITION = 250_000
-MIN_ROWS_PER_TASK = 20_000
+# Bytes of coordinates in a block, and points that a task sorts into blocks at once.
+BLOCK_BYTES = 6144
+SORTED_POINTS = 1 << 17
+# Blocks below which another task costs more than it saves.
+BLOCKS_PER_TASK = 100
+# An epoch runs in at most this many tasks per core.
+TASKS_PER_CORE = 4
+# Centroids up to this size travel with each task, larger ones as a broadcast.
+PROPERTY_BYTES = 1 << 16
+# Up to this many centroids, labels of plain columns are column expressions.
+EXPRESSION_MAX = 32
 
 
 @dataclass
@@ -94,19 +93,6 @@ class Layout:
         return np.column_stack(cols).astype(np.float64, copy=False)
 
 
-def nearest(X: np.ndarray, C: np.ndarray, active: np.ndarray | None = None):
-    """Index and squared distance of the nearest active centroid per row."""
-    n, K = len(X), len(C)
-    d = np.zeros((n, K))
-    for i in range(X.shape[1]):
-        diff = X[:, i:i + 1] - C[None, :, i]
-        d += diff * diff
-    if active is not None and not active.all():
-        d[:, ~active] = np.inf
-    lab = d.argmin(axis=1)
-    return lab, d[np.arange(n), lab]
-
-
 @dataclass
 class RunSpec:
     """One K-means configuration: a start, an epoch budget and an empty rule."""
@@ -175,58 +161,133 @@ def _start(spec: RunSpec) -> FitResult:
                      done=spec.max_iters == 0, spec=spec)
 
 
-def _stats_schema(dim: int) -> T.StructType:
-    return T.StructType(
-        [T.StructField("run", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
-         T.StructField("n", T.LongType()), T.StructField("sse", T.DoubleType()),
-         T.StructField("changed", T.LongType())]
-        + [T.StructField(f"s{i}", T.DoubleType()) for i in range(dim)])
+def _near_first(X: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the rows in which blocks of at most ``size`` are close together, and the block sizes."""
+    parts, done = [np.arange(len(X))], []
+    while parts:
+        rows = parts.pop()
+        if len(rows) <= size:
+            done.append(rows)
+            continue
+        P = X[rows]
+        dim = int((P.max(axis=0) - P.min(axis=0)).argmax())
+        half = -(-len(rows) // size) // 2 * size
+        split = np.argpartition(P[:, dim], half)
+        parts += [rows[split[half:]], rows[split[:half]]]
+    return np.concatenate(done), np.array([len(rows) for rows in done])
+
+
+BLOCK_SCHEMA = "n int, box binary, points binary"
+STATS_SCHEMA = "run int, stats binary"
+
+
+def _pack_kernel(layout: Layout):
+    """mapInArrow function: rows into blocks of near points.
+
+    ``box`` holds the scatter around the mean, the sum, and the lowest and highest
+    value per dimension.
+    """
+    size = max(1, BLOCK_BYTES // (8 * layout.dim))
+
+    def packed(X: np.ndarray) -> pa.RecordBatch:
+        order, n = _near_first(X, size)
+        X = np.ascontiguousarray(X[order])
+        starts = np.cumsum(n) - n
+        sums = np.add.reduceat(X, starts)
+        scatter = np.add.reduceat(((X - np.repeat(sums / n[:, None], n, axis=0)) ** 2).sum(axis=1), starts)
+        boxes = np.column_stack([scatter, sums, np.minimum.reduceat(X, starts), np.maximum.reduceat(X, starts)])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(n, pa.int32()), pa.array([row.tobytes() for row in boxes], pa.binary()),
+             pa.array([X[a:a + k].tobytes() for a, k in zip(starts, n)], pa.binary())], ["n", "box", "points"])
+
+    def kernel(batches):
+        held, count = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held.append(layout.matrix(batch))
+                count += batch.num_rows
+            if count >= SORTED_POINTS:
+                yield packed(np.concatenate(held))
+                held, count = [], 0
+        if count:
+            yield packed(np.concatenate(held))
+
+    return kernel
+
+
+def _floats(column: pa.Array, width: int) -> np.ndarray:
+    """All values of a binary column of doubles as rows of ``width``."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)
+    first, last = offsets[column.offset], offsets[column.offset + len(column)]
+    return np.frombuffer(data, np.float64, (last - first) // 8, first).reshape(-1, width)
+
+
+def block_owners(low: np.ndarray, high: np.ndarray, C: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """The centroid that is nearest to every place of each box, -1 where several may be.
+
+    A centroid is out when even the nearest place of the box is farther from it than
+    the farthest place is from another centroid.
+    """
+    live = np.flatnonzero(active)
+    owners = np.full(len(low), -1)
+    step = max(1, (1 << 20) // len(live))
+    for a in range(0, len(low), step):
+        lo, hi = low[a:a + step], high[a:a + step]
+        least, most = np.zeros((len(lo), len(live))), np.zeros((len(lo), len(live)))
+        for i in range(C.shape[1]):
+            below, above = lo[:, i:i + 1] - C[None, live, i], C[None, live, i] - hi[:, i:i + 1]
+            gap = np.maximum(np.maximum(below, above), 0.0)
+            reach = np.maximum(np.abs(below), np.abs(above))
+            least += gap * gap
+            most += reach * reach
+        possible = least <= most.min(axis=1, keepdims=True)
+        alone = possible.sum(axis=1) == 1
+        owners[a:a + step][alone] = live[possible[alone].argmax(axis=1)]
+    return owners
 
 
 def _stats_kernel(layout: Layout, payload: list[tuple]):
-    """mapInArrow function: per-task partial sums for every run in ``payload``.
+    """mapInArrow function over blocks: per-task partial sums for every run in ``payload``.
 
     ``payload`` holds (run index, centroids, active mask, previous centroids
     or None, previous mask).  With previous centroids, ``changed`` counts
     members whose label differs from the previous assignment; without, every
-    member counts as changed.
+    member counts as changed.  The last value of ``stats`` is the number of
+    distances computed.
     """
     dim = layout.dim
-    arrow_schema = pa.schema(
-        [("run", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()),
-         ("sse", pa.float64()), ("changed", pa.int64())]
-        + [(f"s{i}", pa.float64()) for i in range(dim)])
 
     def kernel(batches):
-        acc: dict[int, np.ndarray] = {}
+        totals = {r: np.zeros((len(C), dim + 3)) for r, C, *_ in payload}
+        computed = dict.fromkeys(totals, 0)
+        indexes = {r: (CentroidIndex(C, act), None if P is None else CentroidIndex(P, pact)) for r, C, act, P, pact in payload}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            X = layout.matrix(batch)
+            n = batch.column(0).to_numpy()
+            boxes, X = _floats(batch.column(1), 1 + 3 * dim), _floats(batch.column(2), dim)
+            scatter, sums, low, high = np.split(boxes, [1, 1 + dim, 1 + 2 * dim], axis=1)
             for r, C, act, P, pact in payload:
-                K = len(C)
-                lab, m = nearest(X, C, act)
-                block = np.empty((K, dim + 3))
-                block[:, 0] = np.bincount(lab, minlength=K)
-                block[:, 1] = np.bincount(lab, weights=m, minlength=K)
-                if P is None:
-                    block[:, 2] = block[:, 0]
-                else:
-                    plab, _ = nearest(X, P, pact)
-                    block[:, 2] = np.bincount(lab, weights=(lab != plab).astype(np.float64),
-                                              minlength=K)
-                for i in range(dim):
-                    block[:, 3 + i] = np.bincount(lab, weights=X[:, i], minlength=K)
-                acc[r] = block if r not in acc else acc[r] + block
-        for r, block in acc.items():
-            K = len(block)
-            arrays = [pa.array(np.full(K, r, dtype=np.int32)),
-                      pa.array(np.arange(K, dtype=np.int32)),
-                      pa.array(np.rint(block[:, 0]).astype(np.int64)),
-                      pa.array(block[:, 1]),
-                      pa.array(np.rint(block[:, 2]).astype(np.int64))]
-            arrays += [pa.array(block[:, 3 + i]) for i in range(dim)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+                K, total = len(C), totals[r]
+                owner = block_owners(low, high, C, act)
+                before = None if P is None else block_owners(low, high, P, pact)
+                computed[r] += 2 * len(n) * (int(act.sum()) + (0 if P is None else int(pact.sum())))
+                whole = owner >= 0 if P is None else (owner >= 0) & (before >= 0)
+                own, m = owner[whole], n[whole]
+                away = sums[whole] / m[:, None] - C[own]
+                moved = m if P is None else m * (own != before[whole])
+                rows = X if not whole.any() else X[np.repeat(~whole, n)]
+                label, least = indexes[r][0].nearest(rows)
+                last = None if P is None else indexes[r][1].nearest(rows)[0]
+                for at, weights in ((own, [m, scatter[whole, 0] + m * (away * away).sum(axis=1), moved, *sums[whole].T]),
+                                    (label, [None, least, None if last is None else label != last, *rows.T])):
+                    for i, w in enumerate(weights):
+                        total[:, i] += np.bincount(at, weights=w, minlength=K)
+        for r, total in totals.items():
+            computed[r] += sum(index.distances for index in indexes[r] if index)
+            stats = np.append(total.ravel(), computed[r])
+            yield pa.RecordBatch.from_arrays([pa.array([r], pa.int32()), pa.array([stats.tobytes()], pa.binary())], ["run", "stats"])
 
     return kernel
 
@@ -247,43 +308,47 @@ def _payload_kernel(layout: Layout, key: str):
     return kernel
 
 
+def _broadcast_kernel(layout: Layout, payload):
+    """Like :func:`_stats_kernel`, the payload read from a broadcast variable."""
+
+    def kernel(batches):
+        yield from _stats_kernel(layout, payload.value)(batches)
+
+    return kernel
+
+
 class LloydFitter:
     """Runs one or more K-means configurations over the same points.
 
-    ``points`` must already be clean (all coordinates present and finite);
-    it is persisted for the duration of the fit.  The ``keep`` columns (a
-    key, usually) are carried through to :meth:`labels`.
+    ``points`` must already be clean (all coordinates present and finite).
+    Their coordinates are cached until :meth:`close`; the ``keep`` columns (a
+    key, usually) are read again from the source by :meth:`labels`.
+    ``distances`` counts the distances computed by all passes so far.
     """
 
     def __init__(self, points: DataFrame, layout: Layout, keep: Sequence[str] = ("id",)):
         self.layout = layout
         self.keep = list(keep)
-        picked = points.select(*self.keep, *layout.input_columns())
-        cached = picked.persist(StorageLevel.MEMORY_AND_DISK)
-        self.n = cached.count()
-        parts = cached.rdd.getNumPartitions()
-        wanted = max(1, -(-self.n // MIN_ROWS_PER_PARTITION))
-        if wanted < parts:
-            fewer = picked.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-            fewer.count()
-            cached.unpersist()
-            cached = fewer
-        self.points = cached
-        # The epoch passes read only the coordinates (a cache that also holds
-        # keys costs several times more per pass), spread evenly over the
-        # partitions: an uneven input split would otherwise hold up every epoch.
-        slots = points.sparkSession.sparkContext.defaultParallelism
-        spread = max(wanted, min(slots, -(-self.n // MIN_ROWS_PER_TASK)))
-        self.coords = (cached.select(*layout.input_columns()).repartition(spread)
+        self.points = points.select(*self.keep, *[c for c in layout.input_columns() if c not in self.keep])
+        self.blocks = (self.points.select(*layout.input_columns()).mapInArrow(_pack_kernel(layout), BLOCK_SCHEMA)
                        .persist(StorageLevel.MEMORY_AND_DISK))
-        self.coords.count()
-        self._partitions = spread
+        sizes = self.blocks.agg(F.sum("n"), F.count("*")).first()
+        self.n = sizes[0] or 0
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        parts = self.blocks.rdd.getNumPartitions()
+        busy = max(1, min(cores, self.n * layout.dim * 8 // (BLOCK_BYTES * BLOCKS_PER_TASK)))
+        if parts < busy:        # too few splits to keep the cores busy: deal the blocks out
+            dealt = self.blocks.repartition(busy).persist(StorageLevel.MEMORY_AND_DISK)
+            dealt.count()
+            self.blocks.unpersist()
+            self.blocks = dealt
+        self.distances = 0
+        self._tasks = self.blocks.coalesce(min(max(parts, busy), cores * TASKS_PER_CORE))
         self._payload_key = f"{PAYLOAD_PROPERTY}.{uuid.uuid4().hex[:12]}"
-        self._epoch_job: DataFrame | None = None
+        self._epoch_job = self._tasks.mapInArrow(_payload_kernel(layout, self._payload_key), STATS_SCHEMA)
 
     def close(self):
-        self.coords.unpersist()
-        self.points.unpersist()
+        self.blocks.unpersist()
 
     def __enter__(self):
         return self
@@ -292,39 +357,29 @@ class LloydFitter:
         self.close()
 
     # -- one pass -----------------------------------------------------------
-    def _num_partitions(self) -> int:
-        if self._partitions is None:
-            self._partitions = self.points.rdd.getNumPartitions()
-        return self._partitions
+    def _run(self, payload: list[tuple]) -> list:
+        sc = self.blocks.sparkSession.sparkContext
+        text = base64.b64encode(pickle.dumps(payload)).decode("ascii")
+        if len(text) > PROPERTY_BYTES:
+            shared = sc.broadcast(payload)      # K x D numbers per run
+            try:
+                return self._tasks.mapInArrow(_broadcast_kernel(self.layout, shared), STATS_SCHEMA).collect()
+            finally:
+                shared.unpersist()
+        # planned once per fit: an epoch costs one job and no new plan
+        sc.setLocalProperty(self._payload_key, text)
+        try:
+            return self._epoch_job.collect()
+        finally:
+            sc.setLocalProperty(self._payload_key, None)
 
     def cluster_stats(self, payload: list[tuple]) -> dict[int, np.ndarray]:
         """Run index -> K x (D + 3) array [n, sse, changed, sums...]."""
-        dim = self.layout.dim
-        if self._num_partitions() > MERGE_ON_DRIVER_MAX:
-            # a new plan per epoch: an adaptive plan with an exchange must not run twice
-            rows = (self.coords.mapInArrow(_stats_kernel(self.layout, payload), _stats_schema(dim))
-                    .groupBy("run", "cluster").agg(
-                        F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                        F.sum("changed").alias("changed"),
-                        *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
-                    .collect())
-        else:
-            if self._epoch_job is None:
-                self._epoch_job = self.coords.mapInArrow(
-                    _payload_kernel(self.layout, self._payload_key), _stats_schema(dim))
-            sc = self.coords.sparkSession.sparkContext
-            sc.setLocalProperty(self._payload_key,
-                                base64.b64encode(pickle.dumps(payload)).decode("ascii"))
-            try:
-                rows = self._epoch_job.collect()      # K rows per run and partition
-            finally:
-                sc.setLocalProperty(self._payload_key, None)
-        out: dict[int, np.ndarray] = {}
-        for r, C, *_ in payload:
-            out[r] = np.zeros((len(C), dim + 3))
-        for row in rows:
-            vals = [row["n"], row["sse"], row["changed"]] + [row[f"s{i}"] for i in range(dim)]
-            out[row["run"]][row["cluster"]] += np.asarray(vals, dtype=np.float64)
+        out = {r: np.zeros((len(C), self.layout.dim + 3)) for r, C, *_ in payload}
+        for run, stats in self._run(payload):
+            values = np.frombuffer(stats, np.float64)
+            out[run] += values[:-1].reshape(out[run].shape)
+            self.distances += int(values[-1])
         return out
 
     # -- the loop -------------------------------------------------------------
@@ -387,9 +442,9 @@ class LloydFitter:
         """
         sets = list(centroid_sets)
         layout = self.layout
-        nkeep = len(self.keep)
-        ncarry = nkeep + (len(layout.input_columns()) if with_features else 0)
-        carried = self.keep + (layout.input_columns() if with_features else [])
+        if layout.columns and all(C is None or len(C) <= EXPRESSION_MAX for C, _ in sets):
+            return self._label_columns(sets, with_distance, with_features)
+        carried = self.keep + [c for c in layout.input_columns() if with_features and c not in self.keep]
         fields = [self.points.schema[c] for c in carried]
         extra = []
         for i in range(len(sets)):
@@ -401,19 +456,20 @@ class LloydFitter:
         schema = T.StructType(fields)
 
         def kernel(batches):
+            indexes = [None if C is None else CentroidIndex(C, act) for C, act in sets]
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
-                X = layout.matrix(batch, offset=nkeep)
-                arrays = [batch.column(i) for i in range(ncarry)]
-                names = [batch.schema.field(i) for i in range(ncarry)]
-                for C, act in sets:
+                X = layout.matrix(batch.select(layout.input_columns()))
+                arrays = [batch.column(c) for c in carried]
+                names = [batch.schema.field(c) for c in carried]
+                for C, index in zip((C for C, _ in sets), indexes):
                     if C is None:
                         arrays.append(pa.array(np.full(len(X), -1, dtype=np.int32)))
                         if with_distance:
                             arrays.append(pa.nulls(len(X), pa.float64()))
                         continue
-                    lab, m = nearest(X, C, act)
+                    lab, m = index.nearest(X)
                     arrays.append(pa.array(lab.astype(np.int32)))
                     if with_distance:
                         arrays.append(pa.array(m))
@@ -422,6 +478,17 @@ class LloydFitter:
 
         return self.points.mapInArrow(kernel, schema)
 
+    def _label_columns(self, sets: list[tuple], with_distance: bool, with_features: bool) -> DataFrame:
+        """:meth:`labels` as column expressions."""
+        out, names = self.points, []
+        for i, (C, active) in enumerate(sets):
+            names += [f"c{i}", f"d{i}"] if with_distance else [f"c{i}"]
+            if C is None:
+                out = out.withColumns({f"c{i}": F.lit(-1), f"d{i}": F.lit(None).cast("double")})
+            else:
+                out = assign(out, self.layout.columns, C, active, label=f"c{i}", distance=f"d{i}" if with_distance else None)
+        return out.select(*self.keep, *[c for c in self.layout.columns if with_features and c not in self.keep], *names)
+
 
 def _update(s: FitResult, block: np.ndarray) -> None:
     """Apply one epoch's statistics to a run's state."""

@@ -1,10 +1,20 @@
 """Rows picked by position against a plain sort."""
 
+import datetime as dt
+
 import pytest
 
+from vorona.operators import positions
 from vorona.operators.positions import rows_at_positions
 
 
+@pytest.fixture(autouse=True)
+def narrow_early(monkeypatch):
+    monkeypatch.setattr(positions, "BOUNDS", 5)
+    monkeypatch.setattr(positions, "SAMPLED_ROWS", 40)
+    monkeypatch.setattr(positions, "LAST_ROWS", 20)
+
+
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_rows_at_positions(spark, kind):
     # a third of all rows share one key, others are null or repeated
@@ -21,3 +31,15 @@ def test_positions_beyond_the_rows(spark):
     df = spark.createDataFrame([(1,), (None,)], "k int")
     assert [tuple(r) for r in rows_at_positions(df, ["k"], [1, 2]).collect()] == [(1, 1)]
     assert rows_at_positions(df.limit(0), ["k"], [0]).count() == 0
+
+
+def test_keys_of_all_types(spark):
+    """Nulls come first and NaN last, as in a sort; most rows tie on the whole key."""
+    odd = [None, float("nan"), float("-inf"), -0.1, 1e300]
+    rows = [(i % 7 and dt.datetime(2026, 1, 1 + i % 3, microsecond=i % 3) or None, odd[i % 5], 'é"\\' if i % 2 else None) for i in range(900)]
+    df = spark.createDataFrame(rows + rows[:1] * 2000, "t timestamp, x double, s string")
+    order = ["t", "x", "s"]
+    want = [tuple(r) for r in df.sort(*order).collect()]
+    picks = [0, 1, 140, 500, 899, 1500, 2400, 2899]
+    got = {r["pos"]: tuple(r)[:3] for r in rows_at_positions(df, order, picks).collect()}
+    assert repr(got) == repr({p: want[p] for p in sorted(got, key=list(got).index)}) and set(got) == set(picks)

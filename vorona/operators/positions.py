@@ -14,17 +14,19 @@ enough columns to make the key unique where that matters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vorona.workspace import ensure_checkpoint_dir
 
-# Ranges that a search for a few positions cuts the rows into, and the sampled
-# rows behind each bound.  The driver sees their product in keys.
-RANGES = 128
-ROWS_PER_BOUND = 32
+# Values that cut an order column into ranges in each pass of a search for a few
+# positions, the rows sampled to choose them, and the rows left to be sorted at its end.
+BOUNDS = 127
+SAMPLED_ROWS = 2048
+LAST_ROWS = 50_000
 
 
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -67,38 +69,71 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column],
                   .drop("_part", "_seq", "_lo", "_start"))
 
 
-def rows_at_positions(df: DataFrame, order_by: Sequence[str],
-                      positions: Sequence[int], pos_col: str = "pos") -> DataFrame:
+def _numbered(rows: DataFrame, order_by: Sequence[str], position_of: dict[int, int], pos_col: str) -> DataFrame:
+    """Of few rows, those at the places in ``position_of``, with the position it gives them."""
+    moved = F.create_map(*(F.lit(p) for pair in position_of.items() for p in pair)).cast("map<bigint,bigint>")
+    place = F.row_number().over(Window.orderBy(*order_by)) - 1
+    return (rows.withColumn(pos_col, place).where(F.col(pos_col).isin(list(position_of)))
+                .withColumn(pos_col, F.element_at(moved, F.col(pos_col).cast("bigint"))))
+
+
+def _range_of(key: Column, bounds: list, first: int = 0) -> Column:
+    """2 i - 1 for values equal to the i-th bound (from 1), 2 i for those between it and the next; a search tree."""
+    if not bounds:
+        return F.lit(2 * first)
+    half = len(bounds) // 2
+    bound = F.lit(bounds[half])
+    return (F.when(key < bound, _range_of(key, bounds[:half], first)).when(key == bound, 2 * (first + half) + 1)
+             .otherwise(_range_of(key, bounds[half + 1:], first + half + 1)))
+
+
+def _bounds(rows: DataFrame, key: Column, n: int, seed: int) -> list:
+    """Up to ``BOUNDS`` different values of an order column, about equally many rows apart."""
+    sample = rows.select(key.alias("key")).sample(min(1.0, SAMPLED_ROWS / n), seed).where("key IS NOT NULL").collect()
+    # in Spark's order: text by its bytes, NaN last
+    values = sorted((r["key"] for r in sample), key=lambda v: (v != v, v.encode() if isinstance(v, str) else v if v == v else 0))
+    picked = values[::max(1, -(-len(values) // BOUNDS))]
+    return [v for i, v in enumerate(picked) if i == 0 or (v != picked[i - 1] and v == v)]
+
+
+def _search(rows: DataFrame, n: int, order_by: Sequence[str], depth: int, wanted: dict[int, int], pos_col: str) -> list[DataFrame]:
+    """The rows at the places in ``wanted``, all ``n`` rows being equal in the first ``depth`` order columns."""
+    found, seed = [], 0
+    while wanted and n > LAST_ROWS + len(wanted):
+        if depth == len(order_by):      # rows that tie throughout: any will do
+            return [*found, _numbered(rows.limit(len(wanted)), order_by, dict(enumerate(wanted.values())), pos_col)]
+        name, seed = order_by[depth], seed + 1
+        key = F.unix_micros(name) if isinstance(rows.schema[name].dataType, T.TimestampType) else F.col(name)
+        at = F.coalesce(F.when(key.isNull(), -1), _range_of(key, _bounds(rows, key, n, seed)))
+        sizes = rows.groupBy(at.alias("range")).agg(F.count(F.lit(1)).alias("n")).collect()
+        before, left, chosen, remaining = 0, 0, [], {}
+        for r, size in sorted((r["range"], r["n"]) for r in sizes):
+            inside = {p - before: to for p, to in wanted.items() if before <= p < before + size}
+            if inside and r % 2 and size > LAST_ROWS // len(wanted):      # one hot value: the next column decides
+                found += _search(rows.where(at == r), size, order_by, depth + 1, inside, pos_col)
+            elif inside:
+                chosen.append(r)
+                remaining |= {p + left: to for p, to in inside.items()}
+                left += size
+            before += size
+        rows, wanted, n = rows.where(at.isin(chosen)), remaining, left
+    return [*found, _numbered(rows, order_by, wanted, pos_col)] if wanted else found
+
+
+def rows_at_positions(df: DataFrame, order_by: Sequence[str], positions: Sequence[int],
+                      pos_col: str = "pos", n: int | None = None) -> DataFrame:
     """Only the rows whose position is in ``positions`` (a small list).
 
-    The first order column is cut into about ``RANGES`` ranges at values of a
-    random sample.  One pass counts the rows per range, which shows where the
-    wanted positions lie, and only the rows of those ranges are sorted.  The
-    result is exact whatever the sample: it only decides how even the ranges are.
+    Sampled values cut the first order column into ranges.  One pass counts them,
+    which shows the few ranges that hold the wanted positions, and the search goes on
+    among their rows until at most ``LAST_ROWS`` are left to sort.  A value that very
+    many rows share is a range of its own, in which the next column is searched, and
+    of rows that tie on all columns any will do.  Nothing is written and no large
+    part is ever sorted; the sample decides only how fast the search narrows.  ``n``
+    is the number of rows, counted if not given.
     """
-    key = F.col(order_by[0])
-    sample = (df.select(key.alias("key")).where(F.col("key").isNotNull())
-              .orderBy(F.rand(42)).limit(RANGES * ROWS_PER_BOUND).sort("key").collect())
-    bounds = F.array(*(F.lit(r["key"]) for r in sample[::ROWS_PER_BOUND]))
-    bounds = bounds.cast(T.ArrayType(df.schema[order_by[0]].dataType))
-    # nulls come first, as they do in the sort
-    steps = F.array(*(F.lit(2 ** i) for i in reversed(range(RANGES.bit_length()))))
-    found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) <= key, at + step).otherwise(at))
-    in_range = F.when(key.isNull(), -1).otherwise(found)    # bounds up to the key, by binary search
-    sizes = {r["range"]: r["n"] for r in
-             df.groupBy(in_range.alias("range")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    before = kept = 0
-    chosen, position_of = [], {}        # position among the chosen rows -> position in df
-    for r, n in sorted(sizes.items()):
-        inside = [int(p) for p in set(positions) if before <= p < before + n]
-        if inside:
-            chosen.append(r)
-            position_of |= {p - before + kept: p for p in inside}
-            kept += n
-        before += n
-    if not chosen:
+    n = df.count() if n is None else n
+    found = _search(df, n, order_by, 0, {int(p): int(p) for p in positions if 0 <= p < n}, pos_col)
+    if not found:
         return df.where(F.lit(False)).withColumn(pos_col, F.lit(None).cast("bigint"))
-    moved = F.create_map(*(F.lit(p) for pair in position_of.items() for p in pair))
-    return (with_positions(df.where(in_range.isin(chosen)), order_by, pos_col)
-            .where(F.col(pos_col).isin(list(position_of)))
-            .withColumn(pos_col, F.element_at(moved.cast("map<bigint,bigint>"), F.col(pos_col))))
+    return reduce(DataFrame.unionByName, found)

@@ -38,10 +38,10 @@ def random_positions(n: int, k: int, seed: int) -> list[int]:
 
 def rows_for_positions(points: DataFrame, order_by: Sequence[str],
                        positions: Sequence[int], value_cols: Sequence[str],
-                       extra: Sequence[str] = ()) -> list[dict]:
+                       extra: Sequence[str] = (), n: int | None = None) -> list[dict]:
     """The row at each requested position, in request order (repeats kept)."""
     picked = (rows_at_positions(points.select(*dict.fromkeys([*extra, *value_cols, *order_by])),
-                                order_by, positions)
+                                order_by, positions, n=n)
               .select("pos", *extra, *value_cols).collect())
     by_pos = {r["pos"]: r.asDict() for r in picked}
     missing = [p for p in positions if p not in by_pos]
@@ -60,7 +60,7 @@ def even_start(points: DataFrame, order_by: Sequence[str], k: int,
     """Centroid j = row at position j * floor(n / k)."""
     n = points.count() if n is None else n
     positions = even_positions(n, k)
-    rows = rows_for_positions(points, order_by, positions, value_cols, extra)
+    rows = rows_for_positions(points, order_by, positions, value_cols, extra, n)
     return start_matrix(rows, value_cols), rows
 
 

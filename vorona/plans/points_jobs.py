@@ -19,7 +19,7 @@ from vorona import sinks, workspace
 from vorona.operators.assign import all_distances, assign
 from vorona.operators.cleaning import all_finite, drop_invalid
 from vorona.operators.lloyd import FitResult, FitStore, Layout, LloydFitter, RunSpec
-from vorona.operators.positions import with_positions
+from vorona.operators.positions import rows_at_positions, with_positions
 from vorona.operators.starts import (even_positions, even_start, given_start,
                                      random_positions, rows_for_positions)
 from vorona.sources.tables import read_table
@@ -67,7 +67,7 @@ class PointFit:
     def even_many(self, ks: Sequence[int]) -> dict[int, np.ndarray]:
         """Even starts for several K from one positions pass."""
         wanted = sorted({p for k in ks for p in even_positions(self.n, k)})
-        rows = rows_for_positions(self.points, ["id"], wanted, XYZ)
+        rows = rows_for_positions(self.points, ["id"], wanted, XYZ, n=self.n)
         at = {p: r for p, r in zip(wanted, rows)}
         return {k: np.array([[at[p][c] for c in XYZ] for p in even_positions(self.n, k)])
                 for k in ks}
@@ -107,8 +107,7 @@ def drop_invalid_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _start_rows(spark: SparkSession, pf: PointFit, positions: list[int]) -> DataFrame:
-    wanted = sorted(set(positions))
-    picked = with_positions(pf.points, ["id"]).where(F.col("pos").isin(wanted))
+    picked = rows_at_positions(pf.points, ["id"], positions, n=pf.n)
     slots = spark.createDataFrame(list(enumerate(positions)), "cluster int, pos bigint")
     return (slots.join(F.broadcast(picked), "pos")
                  .select("cluster", "pos", "id", *XYZ))
@@ -325,7 +324,7 @@ def fit_random_start(spark: SparkSession, folder: str) -> DataFrame:
     cfg = _random_config(spark, folder)
     with PointFit(spark, folder) as pf:
         pos = random_positions(pf.n, cfg["k"], int(cfg["random_state"]))
-        rows = rows_for_positions(pf.points, ["id"], pos, XYZ)
+        rows = rows_for_positions(pf.points, ["id"], pos, XYZ, n=pf.n)
         init = np.array([[r[c] for c in XYZ] for r in rows])
         res = pf.fit_one(RunSpec(cfg["config"], init, cfg["max_iters"], empty=cfg["empty"],
                                  tol=cfg["tol"] if cfg["tol"] == cfg["tol"] else None))

@@ -80,6 +80,14 @@ def test_random_start(spark, sf001, points):
     assert n == list(counts)
 
 
+def test_unfitted_configuration_keeps_its_row(spark, odd):
+    """One configuration names no start set there."""
+    with pytest.warns(UserWarning, match="not fitted"):
+        got = {r["config"]: tuple(r)[1:] for r in points_jobs.fit_config_summary(spark, odd).collect()}
+    assert got["k2_mirror"] == (None, None, None)
+    assert got["k9_zero"] == (0, None, 9)
+
+
 def test_config_summary(spark, sf001, points):
     cfg = pd.read_parquet(os.path.join(sf001, "fit_configs.parquet"))
     sets = pd.read_parquet(os.path.join(sf001, "start_centroids.parquet"))
@@ -145,14 +153,19 @@ def test_point_file_job(spark, tmp_path):
             width = len(files[name][0].split(","))
             if len(fields) >= width:
                 accepted.append((width, np.array([float(f) for f in fields[:width]])))
-    want = {}
+    want, fits = {}, {}
     for width in (3, 5):
         ids = [i for i, (w, v) in enumerate(accepted) if w == width and np.isfinite(v).all()]
         X = np.array([accepted[i][1] for i in ids])
         pos = np.random.default_rng(42).integers(0, len(X), 9)
         _, _, labels, _, _ = lloyd_reference(X, X[pos], 100)
-        want.update({(i, width): int(lab) for i, lab in zip(ids, labels)})
+        want.update({i: int(lab) for i, lab in zip(ids, labels)})
+        fits[width] = lloyd_reference(X, even(X, 9), 100)
+    rows = point_file_jobs.fit_point_files_by_width(spark, str(tmp_path)).collect()
+    assert sorted((r["width"], r["cluster"]) for r in rows) == [(width, j) for width in (3, 5) for j in range(9)]
+    for r in rows:
+        centroids, _, _, counts, _ = fits[r["width"]]
+        assert r["n"] == counts[r["cluster"]] and np.allclose(r["centroid"], centroids[r["cluster"]], rtol=1e-9)
     out = str(tmp_path / "labels")
-    got = {(r["id"], r["width"]): r["cluster"]
-           for r in point_file_jobs.cluster_point_files(spark, str(tmp_path), out=out).collect()}
+    got = dict(point_file_jobs.cluster_point_files(spark, str(tmp_path), out=out).collect())
     assert got == want

@@ -25,18 +25,30 @@ def distinct_pairs(runs: DataFrame) -> DataFrame:
     return runs.select("run", "id", "cluster").distinct()
 
 
-def identical_groups(runs: DataFrame) -> DataFrame:
-    """One row per group of identical labelings: runs, n_runs, n_labels."""
-    spark = runs.sparkSession
-    pairs = distinct_pairs(runs)
+DIGEST = ("n", "s1", "x1", "s2")
+
+
+def digests(pairs: DataFrame) -> DataFrame:
+    """Per run a digest of its distinct pairs that does not depend on their order."""
     h1 = F.xxhash64("id", "cluster")
     h2 = F.hash("cluster", "id").cast("bigint")
-    digests = pairs.groupBy("run").agg(
+    return pairs.groupBy("run").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(h1.cast("decimal(38,0)")).alias("s1"),
         F.bit_xor(h1).alias("x1"),
         F.sum(h2.cast("decimal(38,0)")).alias("s2"))
-    candidates = (digests.groupBy("n", "s1", "x1", "s2")
+
+
+def equal_groups(pairs: DataFrame, members: list[str], n: int) -> list[list[str]]:
+    """Runs of ``n`` distinct pairs each and equal digests, grouped by exact equality."""
+    return [group for group, _ in _prove(pairs, [(members, n)])]
+
+
+def identical_groups(runs: DataFrame) -> DataFrame:
+    """One row per group of identical labelings: runs, n_runs, n_labels."""
+    spark = runs.sparkSession
+    pairs = distinct_pairs(runs)
+    candidates = (digests(pairs).groupBy(*DIGEST)
                   .agg(F.sort_array(F.collect_list("run")).alias("runs"))
                   .select("runs", "n").collect())          # at most one row per run
     groups = [(list(r["runs"]), int(r["n"])) for r in candidates]

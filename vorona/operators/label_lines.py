@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vorona.functions.numeric import trim_blanks
+from vorona.functions.numeric import is_finite, parse_number, trim_blanks
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
@@ -25,6 +25,14 @@ def _run() -> Column:
     return F.regexp_replace(F.element_at(F.split("path", "/"), 1), r"\.csv\z", "").alias("run")
 
 
+def lines_of(lines: DataFrame, runs: list[str]) -> DataFrame:
+    """Lines of some runs only; the scan can skip the rest by their paths."""
+    mine = F.lit(False)
+    for run in runs:
+        mine = mine | F.col("path").startswith(run)
+    return lines.where(mine).where(_run().isin(runs))
+
+
 def label_files(lines: DataFrame) -> DataFrame:
     """Files whose header names both id and cluster: path, run, and where the two stand."""
     return (_fields(lines).where("line_no = 1")
@@ -33,12 +41,31 @@ def label_files(lines: DataFrame) -> DataFrame:
             .where("id_at > 0 and cluster_at > 0"))
 
 
+def _whole_number(at: str, kind: str) -> Column:
+    text = trim_blanks(F.try_element_at("fields", F.col(at)))
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(kind))
+
+
 def labels_by_header(lines: DataFrame) -> DataFrame:
     """run, id, cluster of every line that holds two whole numbers there; repeats stay."""
-    def number(at: str, kind: str) -> Column:
-        text = trim_blanks(F.try_element_at("fields", F.col(at)))
-        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(kind))
-
     return (_fields(lines).where("line_no > 1").join(label_files(lines), "path")
-            .select("run", number("id_at", "bigint").alias("id"), number("cluster_at", "int").alias("cluster"))
+            .select("run", _whole_number("id_at", "bigint").alias("id"), _whole_number("cluster_at", "int").alias("cluster"))
             .where("id is not null and cluster is not null"))
+
+
+def labelled_points_by_header(lines: DataFrame, coords: tuple[str, ...] = ("x", "y", "z")) -> DataFrame:
+    """run, id, coordinates and cluster from the files whose header names them all.
+
+    Lines count as in :func:`labels_by_header` if their coordinates are finite numbers
+    too; lines of a run with equal values count once.
+    """
+    places = (_fields(lines).where("line_no = 1")
+              .select("path", *(F.array_position("fields", c).cast("int").alias(f"{c}_at") for c in coords))
+              .where(" and ".join(f"{c}_at > 0" for c in coords)))
+    values = [parse_number(F.try_element_at("fields", F.col(f"{c}_at"))).alias(c) for c in coords]
+    rows = (_fields(lines).where("line_no > 1").join(label_files(lines), "path").join(places, "path")
+            .select("run", _whole_number("id_at", "bigint").alias("id"), *values, _whole_number("cluster_at", "int").alias("cluster")))
+    good = F.col("id").isNotNull() & F.col("cluster").isNotNull()
+    for c in coords:
+        good = good & is_finite(c)
+    return rows.where(good).distinct()

@@ -223,6 +223,11 @@ def _floats(column: pa.Array, width: int) -> np.ndarray:
     return np.frombuffer(data, np.float64, (last - first) // 8, first).reshape(-1, width)
 
 
+def block_points(batch: pa.RecordBatch, dim: int) -> np.ndarray:
+    """The coordinates of all points in a batch of blocks."""
+    return _floats(batch.column(2), dim) if batch.num_rows else np.empty((0, dim))
+
+
 def block_owners(low: np.ndarray, high: np.ndarray, C: np.ndarray, active: np.ndarray) -> np.ndarray:
     """The centroid that is nearest to every place of each box, -1 where several may be.
 
@@ -266,7 +271,7 @@ def _stats_kernel(layout: Layout, payload: list[tuple]):
             if batch.num_rows == 0:
                 continue
             n = batch.column(0).to_numpy()
-            boxes, X = _floats(batch.column(1), 1 + 3 * dim), _floats(batch.column(2), dim)
+            boxes, X = _floats(batch.column(1), 1 + 3 * dim), block_points(batch, dim)
             scatter, sums, low, high = np.split(boxes, [1, 1 + dim, 1 + 2 * dim], axis=1)
             for r, C, act, P, pact in payload:
                 K, total = len(C), totals[r]

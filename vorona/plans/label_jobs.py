@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from vorona.operators.cleaning import drop_invalid
 from vorona.operators.compare import (agreement, contingency, disagreements, identical_groups, identical_groups_of,
                                       run_cluster_sizes as _run_sizes)
-from vorona.operators.label_lines import label_files, labels_by_header
-from vorona.operators.views import view_density
+from vorona import workspace
+from vorona.operators import new_runs
+from vorona.operators.label_lines import label_files, labelled_points_by_header, labels_by_header, lines_of
+from vorona.operators.views import FILE_VIEWS, view_density
 from vorona.sources.label_files import read_label_folder
 from vorona.sources.tables import read_table
 
@@ -41,6 +43,25 @@ def check_result_folder(spark: SparkSession, folder: str) -> DataFrame:
     return identical_groups_of(label_files(lines), labels_by_header(lines))
 
 
+def check_new_runs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Each run of a results folder with the earlier runs of equal labeling; known runs are not read again.
+
+    ``store`` keeps what was found. Call again with the same one when runs were added
+    or a check was stopped.
+    """
+    store = store or workspace.new_dir(spark, "checked-runs")
+    lines = spark.read.parquet(f"{folder}/label_lines.parquet")
+    names = [r["run"] for r in label_files(lines).select("run").distinct().collect()]
+    checked = new_runs.check_new_runs(spark, names, lambda runs: labels_by_header(lines_of(lines, runs)), store)
+    return checked.select("run", "same_as", "n_labels")
+
+
+def labelled_point_file_density(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
+    """Points and labels as written in result files, binned per run from four viewing angles."""
+    points = labelled_points_by_header(spark.read.parquet(f"{folder}/label_lines.parquet"))
+    return view_density(points, FILE_VIEWS, bins, per=["run"], least_span=1e-9)
+
+
 def compare_label_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Group the stored runs whose labelings are identical."""
     return identical_groups(label_runs(spark, folder))

@@ -20,8 +20,10 @@ from vorona.operators.assign import all_distances, assign
 from vorona.operators.cleaning import all_finite, drop_invalid
 from vorona.operators.lloyd import FitResult, FitStore, Layout, LloydFitter, RunSpec
 from vorona.operators.positions import rows_at_positions, with_positions
+from vorona.operators.silhouette import mean_silhouettes
 from vorona.operators.starts import (even_positions, even_start, given_start,
-                                     random_positions, rows_for_positions)
+                                     random_positions, rows_for_positions, start_matrix)
+from vorona.sources.centroid_csv import centroid_rows
 from vorona.sources.tables import read_table
 
 XYZ = ["x", "y", "z"]
@@ -269,6 +271,38 @@ def elbow_inertia_sweep(spark: SparkSession, folder: str, ks: Sequence[int] = ra
     return spark.createDataFrame(rows, "k int, inertia double, empty int")
 
 
+def silhouette_by_k(spark: SparkSession, folder: str, ks: Sequence[int] = range(2, 13), epochs: int = 50) -> DataFrame:
+    """Mean silhouette of all points and clusters with members for each K, to choose K by."""
+    with PointFit(spark, folder) as pf:
+        starts = pf.even_many(list(ks))
+        res = pf.fit([RunSpec(f"k{k}", starts[k], epochs) for k in ks])
+        scores = mean_silhouettes(pf.fitter, [(res[f"k{k}"].centroids, res[f"k{k}"].active) for k in ks])
+    rows = [(int(k), float(s), clusters) for k, (s, clusters) in zip(ks, scores)]
+    return spark.createDataFrame(rows, "k int, silhouette double, clusters int")
+
+
+def fit_best_of_starts(spark: SparkSession, folder: str, starts: int = 10, epochs: int = EPOCHS,
+                       report: str | None = None) -> DataFrame:
+    """The best of several fits from shifted even starts, with its start and inertia on every row.
+
+    Start s takes the points at positions j * floor(n / K) + s * floor(n / (K * starts)).
+    All fits share one pass over the points per epoch.  The inertia of every start is
+    written to ``report`` as start, inertia.  Of fits within 1e-9 of the least, the
+    first start wins.
+    """
+    report = report or workspace.new_dir(spark, "inertia-by-start")
+    with PointFit(spark, folder) as pf:
+        shifted = [[p + s * (pf.n // (K * starts)) for p in even_positions(pf.n, K)] for s in range(starts)]
+        wanted = sorted({p for positions in shifted for p in positions})
+        at = dict(zip(wanted, start_matrix(rows_for_positions(pf.points, ["id"], wanted, XYZ, n=pf.n), XYZ)))
+        res = pf.fit([RunSpec(f"start{s}", np.array([at[p] for p in positions]), epochs) for s, positions in enumerate(shifted)])
+        fits = [res[f"start{s}"] for s in range(starts)]
+        inertias = [float(sse.sum()) for _, sse in pf.fitter.evaluate([(r.centroids, r.active) for r in fits])]
+    sinks.write_parquet(spark.createDataFrame(list(enumerate(inertias)), "start int, inertia double"), report)
+    best = next(s for s, inertia in enumerate(inertias) if inertia <= min(inertias) * (1 + 1e-9))
+    return _centroid_frame(spark, fits[best]).select("*", F.lit(best).alias("start"), F.lit(inertias[best]).alias("inertia"))
+
+
 def cluster_inertia(spark: SparkSession, folder: str) -> DataFrame:
     """Per cluster: members, squared-distance sum and mean under the final centroids."""
     with PointFit(spark, folder) as pf:
@@ -348,67 +382,69 @@ def resume_fit_after_stop(spark: SparkSession, folder: str, stop_at: int = 40,
 
 # -- configurations -------------------------------------------------------------------------
 
-def _deterministic_runs(spark: SparkSession, folder: str, pf: PointFit) -> list[RunSpec]:
-    """One run per even or given configuration.
-
-    A configuration that names no start set, a start set that does not exist
-    or one whose size differs from its k, an unknown empty rule or a
-    negative epoch budget cannot be fitted.  It counts as one of no epochs:
-    every label is -1, there is no inertia and all clusters are empty.
-    """
+def _start_of(spark: SparkSession, folder: str, config: dict, evens: dict[int, np.ndarray]) -> np.ndarray:
+    """The start that an even or given configuration names; ValueError where it names none of k centroids."""
+    if (config["k"] or 0) <= 0:
+        raise ValueError(f"k = {config['k']}")
+    if config["init"] == "even":
+        return evens[config["k"]]
+    if config["start_set"] is None:
+        raise ValueError("init 'given' without a start set")
+    start = start_centroids(spark, folder, config["start_set"])
+    if len(start) < config["k"]:
+        raise ValueError(f"k = {config['k']} but start set {config['start_set']} has {len(start)} centroids")
+    return start[:config["k"]]
+
+
+def _deterministic_runs(spark: SparkSession, folder: str, pf: PointFit) -> dict[str, RunSpec | None]:
+    """Per even or given configuration its run, or None (with a warning) where it cannot be fitted."""
     configs = [c for c in fit_configs(spark, folder) if c["init"] in ("even", "given")]
-    evens = pf.even_many(sorted({c["k"] for c in configs
-                                 if c["init"] == "even" and (c["k"] or 0) > 0}))
-    runs = []
+    evens = pf.even_many(sorted({c["k"] for c in configs if c["init"] == "even" and (c["k"] or 0) > 0}))
+    runs = {}
     for c in configs:
         try:
-            if c["init"] == "even":
-                if (c["k"] or 0) <= 0:
-                    raise ValueError(f"k = {c['k']}")
-                init = evens[c["k"]]
-            else:
-                if c["start_set"] is None:
-                    raise ValueError("init 'given' without a start set")
-                init = start_centroids(spark, folder, c["start_set"])
-                if len(init) != c["k"]:
-                    raise ValueError(f"k={c['k']} but start set {c['start_set']} "
-                                     f"has {len(init)} centroids")
             tol = c["tol"] if c["tol"] is not None and c["tol"] == c["tol"] else None
-            runs.append(RunSpec(c["config"], init, c["max_iters"], empty=c["empty"], tol=tol))
+            runs[c["config"]] = RunSpec(c["config"], _start_of(spark, folder, c, evens), c["max_iters"], empty=c["empty"], tol=tol)
         except ValueError as exc:
             warnings.warn(f"configuration {c['config']} not fitted: {exc}", stacklevel=2)
-            runs.append(RunSpec(c["config"], np.zeros((max(c["k"] or 0, 1), 3)), 0))
+            runs[c["config"]] = None
     return runs
 
 
 def fit_config_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Labels of every even or given configuration, one pass per epoch for all."""
+    """Labels of every even or given configuration, one pass per epoch for all.
+
+    A configuration that cannot be fitted labels every point -1, as one of no epochs does.
+    """
     with PointFit(spark, folder) as pf:
         runs = _deterministic_runs(spark, folder, pf)
-        res = pf.fit(runs)
-        sets = [(res[r.name].label_centroids, res[r.name].label_active) for r in runs]
+        res = pf.fit([run for run in runs.values() if run])
+        sets = [(res[name].label_centroids, res[name].label_active) if run else (None, None) for name, run in runs.items()]
         wide = pf.fitter.labels(sets)
-    long = F.inline(F.array(*[F.struct(F.lit(r.name).alias("config"),
-                                       F.col(f"c{i}").alias("cluster"))
-                              for i, r in enumerate(runs)]))
+    long = F.inline(F.array(*[F.struct(F.lit(name).alias("config"), F.col(f"c{i}").alias("cluster"))
+                              for i, name in enumerate(runs)]))
     return wide.select("id", long).select("config", "id", "cluster")
 
 
 def fit_config_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per configuration: epochs run, inertia under the final centroids, empties."""
+    """Per configuration: epochs run, inertia under the final centroids, empties.
+
+    A configuration of no epochs has no inertia and k empty clusters; one that cannot
+    be fitted keeps its row with nulls.
+    """
     with PointFit(spark, folder) as pf:
         runs = _deterministic_runs(spark, folder, pf)
-        res = pf.fit(runs)
-        fitted = [r for r in runs if res[r.name].epochs > 0]
-        evals = dict(zip([r.name for r in fitted],
-                         pf.fitter.evaluate([(res[r.name].centroids, res[r.name].active)
-                                             for r in fitted])))
+        res = pf.fit([run for run in runs.values() if run])
+        fitted = [name for name in res if res[name].epochs > 0]
+        evals = dict(zip(fitted, pf.fitter.evaluate([(res[name].centroids, res[name].active) for name in fitted])))
     rows = []
-    for r in runs:
-        s = res[r.name]
-        inertia = float(evals[r.name][1].sum()) if r.name in evals else None
-        empty = int((s.counts == 0).sum()) if s.epochs > 0 else s.k
-        rows.append((r.name, s.epochs, inertia, empty))
+    for name, run in runs.items():
+        if run is None:
+            rows.append((name, None, None, None))
+            continue
+        s = res[name]
+        inertia = float(evals[name][1].sum()) if name in evals else None
+        rows.append((name, s.epochs, inertia, int((s.counts == 0).sum()) if s.epochs > 0 else s.k))
     return spark.createDataFrame(rows, "config string, epochs int, inertia double, empty int")
 
 
@@ -430,6 +466,14 @@ def write_labels_csv(spark: SparkSession, folder: str, out: str | None = None) -
     return (spark.read.schema("id bigint, cluster int").option("header", True).csv(out))
 
 
+def write_centroids_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Save the standard fit's final centroids as ``cluster,x,y,z`` CSV and read them back."""
+    out = out or workspace.new_dir(spark, "centroids-csv")
+    with PointFit(spark, folder) as pf:
+        sinks.write_centroids_csv(standard_fit(pf).centroids, out, spark)
+    return centroid_rows(spark, out)
+
+
 def write_labelled_points_csv(spark: SparkSession, folder: str,
                               out: str | None = None) -> DataFrame:
     """Write ``id,x,y,z,cluster`` with six decimals in id order; read back as text."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 
 from vorona.functions.formatting import fixed_decimals
 
@@ -49,5 +50,12 @@ def write_centroids(rows: Sequence[tuple], path: str, spark, dims: Sequence[str]
     return path
 
 
+def write_centroids_csv(centroids: np.ndarray, path: str, spark: SparkSession, dims: Sequence[str] = ("x", "y", "z")) -> str:
+    """``cluster,x,y,z`` CSV in ascending cluster order; values read back as the same doubles."""
+    rows = [(j, *(float(v) for v in values)) for j, values in enumerate(centroids)]
+    schema = ", ".join(["cluster int", *(f"{d} double" for d in dims)])
+    return write_csv(spark.createDataFrame(rows, schema).coalesce(1), path)
+
+
 __all__ = ["write_csv", "write_labels", "write_labelled_points", "write_parquet",
-           "write_centroids"]
+           "write_centroids", "write_centroids_csv"]

@@ -7,6 +7,7 @@ only, a stateless projection that Structured Streaming runs per micro-batch.
 * :func:`run_label_stream` appends ``track_id, loaded_at, cluster`` for each
   clean arriving row to a Parquet table.  The file sink and the checkpoint
   together give exactly-once output across restarts.
+* :func:`run_current_labels_stream` keeps one current label per track.
 * :func:`run_daily_counts_stream` keeps, per UTC load day and cluster, the
   labelled rows and the distinct tracks.  Rows count in the day of their own
   ``loaded_at`` however late they arrive, so no watermark drops anything;
@@ -74,6 +75,36 @@ def run_label_stream(spark: SparkSession, model: TrackModel, source: str, output
     query.awaitTermination()
 
 
+def _newest() -> Column:
+    """Of labelled rows of one track: the latest, and of several then the one of least label."""
+    return F.min(F.struct((-F.unix_micros("loaded_at")).alias("age"), F.col("cluster"), F.col("loaded_at")))
+
+
+def run_current_labels_stream(spark: SparkSession, model: TrackModel, source: str, output: str,
+                              checkpoint: str, files_per_trigger: int = 1) -> None:
+    """Update the current label per track from every file now in ``source``, then stop.
+
+    The stream's state holds one row per track, replaced only by a newer fetch, so late
+    rows, repeats and the order of arrival make no difference.  Each micro-batch adds
+    the tracks it touched to ``output``.  A batch that is replayed after a stop adds the
+    same rows again, which changes nothing in :func:`read_current_labels`.
+    """
+    current = model.label(track_stream(spark, source, files_per_trigger)).groupBy("track_id").agg(_newest().alias("newest"))
+
+    def add(batch: DataFrame, _: int) -> None:
+        batch.select("track_id", "newest.loaded_at", "newest.cluster").write.mode("append").parquet(output)
+
+    query = (current.writeStream.outputMode("update").foreachBatch(add)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def read_current_labels(spark: SparkSession, output: str) -> DataFrame:
+    """One row per track: track_id, loaded_at and cluster of its newest labelled row."""
+    written = spark.read.schema("track_id string, loaded_at timestamp, cluster int").parquet(output)
+    return written.groupBy("track_id").agg(_newest().alias("newest")).select("track_id", "newest.loaded_at", "newest.cluster")
+
+
 def utc_day(time: Column) -> Column:
     """Calendar date in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))

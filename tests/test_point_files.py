@@ -162,3 +162,17 @@ def test_faultless_load_raises(spark, tmp_path):
     (tmp_path / "c.csv").write_text("")
     with pytest.raises(ValueError, match=r"c\.csv: no lines"):
         load_faultless_files(spark, str(tmp_path))
+
+
+def test_lines_stay_where_they_are_read(spark, tmp_path):
+    """Only the tables of a row per split or file are sent around, when the lines are too many for it."""
+    (tmp_path / "a.csv").write_text("x,y\n" + "1,2\n" * 50_000)
+    lines = read_text_lines(spark, str(tmp_path))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "50000")
+    try:
+        plan = split_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, usual)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "hashpartitioning" not in plan

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vorona.functions.numeric import is_finite, parse_number, trim_blanks
+from vorona.workspace import sized
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
@@ -48,7 +49,7 @@ def _whole_number(at: str, kind: str) -> Column:
 
 def labels_by_header(lines: DataFrame) -> DataFrame:
     """run, id, cluster of every line that holds two whole numbers there; repeats stay."""
-    return (_fields(lines).where("line_no > 1").join(label_files(lines), "path")
+    return (_fields(lines).where("line_no > 1").join(sized(label_files(lines), "label-headers"), "path")
             .select("run", _whole_number("id_at", "bigint").alias("id"), _whole_number("cluster_at", "int").alias("cluster"))
             .where("id is not null and cluster is not null"))
 
@@ -63,7 +64,7 @@ def labelled_points_by_header(lines: DataFrame, coords: tuple[str, ...] = ("x",
               .select("path", *(F.array_position("fields", c).cast("int").alias(f"{c}_at") for c in coords))
               .where(" and ".join(f"{c}_at > 0" for c in coords)))
     values = [parse_number(F.try_element_at("fields", F.col(f"{c}_at"))).alias(c) for c in coords]
-    rows = (_fields(lines).where("line_no > 1").join(label_files(lines), "path").join(places, "path")
+    rows = (_fields(lines).where("line_no > 1").join(sized(label_files(lines).join(places, "path"), "label-headers"), "path")
             .select("run", _whole_number("id_at", "bigint").alias("id"), *values, _whole_number("cluster_at", "int").alias("cluster")))
     good = F.col("id").isNotNull() & F.col("cluster").isNotNull()
     for c in coords:

@@ -341,14 +341,14 @@ class LloydFitter:
         self.n = sizes[0] or 0
         cores = points.sparkSession.sparkContext.defaultParallelism
         parts = self.blocks.rdd.getNumPartitions()
-        busy = max(1, min(cores, self.n * layout.dim * 8 // (BLOCK_BYTES * BLOCKS_PER_TASK)))
-        if parts < busy:        # too few splits to keep the cores busy: deal the blocks out
-            dealt = self.blocks.repartition(busy).persist(StorageLevel.MEMORY_AND_DISK)
+        filled = max(1, self.n * layout.dim * 8 // (BLOCK_BYTES * BLOCKS_PER_TASK))
+        if parts < min(cores, filled):      # too few splits to keep the cores busy: deal the blocks out
+            dealt = self.blocks.repartition(min(cores, filled)).persist(StorageLevel.MEMORY_AND_DISK)
             dealt.count()
             self.blocks.unpersist()
             self.blocks = dealt
         self.distances = 0
-        self._tasks = self.blocks.coalesce(min(max(parts, busy), cores * TASKS_PER_CORE))
+        self._tasks = self.blocks.coalesce(min(filled, cores * TASKS_PER_CORE))
         self._payload_key = f"{PAYLOAD_PROPERTY}.{uuid.uuid4().hex[:12]}"
         self._epoch_job = self._tasks.mapInArrow(_payload_kernel(layout, self._payload_key), STATS_SCHEMA)
 

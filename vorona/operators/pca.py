@@ -1,11 +1,12 @@
 """Population standardisation and principal axes from one aggregation pass.
 
-One ``agg`` over the clean rows returns the count, the mean and population
-deviation of every feature and the population covariance of every pair
-(``covar_pop``), so the data is scanned once for the whole preparation.  The
-covariance of the standardised features follows by dividing by the scales.
-Only the D x D matrix reaches the driver, where NumPy's ``eigh`` gives the
-axes; scores are then plain column arithmetic with the fitted literals.
+Each task turns its clean rows into one small block: their number, the mean of every
+feature and the cross products of the deviations from it.  Two blocks merge exactly
+with a correction for the distance of their means, first within Spark and at the end,
+a block per core, on the driver.  The data is scanned once for the whole preparation,
+and large values of little spread lose no digits.  The covariance of the standardised
+features follows by dividing by the scales.  NumPy's ``eigh`` gives the axes of the
+D x D matrix; scores are then plain column arithmetic with the fitted literals.
 
 Conventions: deviation with divisor n, a feature with deviation 0 is scaled
 by 1 (it standardises to 0.0); each axis is signed so that its loading of
@@ -15,13 +16,19 @@ equal, the lowest feature position then deciding.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Executors need only NumPy and PyArrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SIGN_TIE = 1e-9
 
 
@@ -51,28 +58,51 @@ class Moments:
         return [c.alias(f) for c, f in zip(cols, self.features)] if named else cols
 
 
+def _merged(blocks: Iterable[np.ndarray], d: int) -> np.ndarray:
+    """One block (n, means, cross products) from many."""
+    total = np.zeros(1 + d + d * d)
+    for block in blocks:
+        n, m = total[0], block[0]
+        if n == 0 or m == 0:
+            total = total if m == 0 else block.copy()
+            continue
+        apart = block[1:1 + d] - total[1:1 + d]
+        total[1 + d:] += block[1 + d:] + np.outer(apart, apart).ravel() * (n * m / (n + m))
+        total[1:1 + d] += apart * (m / (n + m))
+        total[0] = n + m
+    return total
+
+
+def _block(X: np.ndarray) -> np.ndarray:
+    """The block of some rows; deviations from the first row keep constant features exact."""
+    Y = X - X[0]
+    mean = Y.mean(axis=0)
+    Y -= mean
+    return np.concatenate([[len(X)], X[0] + mean, (Y.T @ Y).ravel()])
+
+
 def fit_moments(df: DataFrame, features: Sequence[str]) -> Moments:
-    """One pass: count, avg, stddev_pop and covar_pop of every pair."""
+    """Count, means, deviations and covariance of clean rows in one pass."""
     feats = list(features)
     d = len(feats)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(f).alias(f"m{i}") for i, f in enumerate(feats)]
-    aggs += [F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(feats)]
-    aggs += [F.var_pop(f).alias(f"v{i}") for i, f in enumerate(feats)]
-    aggs += [F.covar_pop(feats[i], feats[j]).alias(f"c{i}_{j}")
-             for i in range(d) for j in range(i + 1, d)]
-    row = df.agg(*aggs).first()
-    n = int(row["n"])
+
+    def scan(batches):
+        blocks = (_block(np.column_stack([c.to_numpy(zero_copy_only=False) for c in b.columns]).astype(np.float64, copy=False))
+                  for b in batches if b.num_rows)
+        yield pa.RecordBatch.from_arrays([pa.array([_merged(blocks, d).tobytes()], pa.binary())], ["block"])
+
+    def merge(batches):
+        blocks = (np.frombuffer(v.as_py()) for b in batches for v in b.column(0))
+        yield pa.RecordBatch.from_arrays([pa.array([_merged(blocks, d).tobytes()], pa.binary())], ["block"])
+
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    rows = df.select(*feats).mapInArrow(scan, "block binary").repartition(cores).mapInArrow(merge, "block binary").collect()
+    total = _merged(sorted((np.frombuffer(r["block"]) for r in rows), key=bytes), d)
+    n = int(total[0])
     if n == 0:
         raise ValueError("no clean rows to fit")
-    mean = np.array([row[f"m{i}"] for i in range(d)], dtype=np.float64)
-    std = np.array([row[f"s{i}"] for i in range(d)], dtype=np.float64)
-    cov = np.zeros((d, d))
-    for i in range(d):
-        cov[i, i] = row[f"v{i}"]
-        for j in range(i + 1, d):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
-    return Moments(feats, n, mean, std, cov)
+    cov = total[1 + d:].reshape(d, d) / n
+    return Moments(feats, n, total[1:1 + d], np.sqrt(np.diag(cov)), cov)
 
 
 @dataclass

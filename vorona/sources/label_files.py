@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vorona.functions.numeric import trim_blanks
 from vorona.sources.text_lines import decoded, read_text_lines
+from vorona.workspace import sized
 
 
 def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
     # part files belong to the run that their folder is named after
     folder_name = F.element_at(F.split(decoded("path"), "/"), -2)
     name = F.when(F.col("file").startswith("part-"), folder_name).otherwise(F.col("file"))
-    return (data.join(headers, "path")
+    return (data.join(sized(headers, "label-headers"), "path")
                 .select(F.regexp_replace(name, r"\.csv\z", "").alias("run"),
                         field("_id").try_cast("bigint").alias("id"),
                         field("_cl").try_cast("int").alias("cluster")))

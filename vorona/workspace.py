@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.vorona.workDir"
 
@@ -50,3 +50,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to use."""
     if not spark.sparkContext.getCheckpointDir():
         base_dir(spark)
+
+
+def sized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, so that Spark knows its true size.
+
+    For tables much smaller than what they are made from, such as one row per file of
+    a folder.  Spark would guess their size from that of their source and move the
+    large side of a join with them; knowing it, it sends the small side to all tasks
+    as long as it is small.
+    """
+    path = new_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from vorona.llm import chat, page_text, vector_search
+from vorona.llm import chat, page_text, recurrent, vector_search
 
 
 def test_every_participant_gets_a_version(spark):
@@ -57,3 +57,23 @@ def test_main_text_of_pages_in_unseen_layouts(spark):
     want = "The & title\n\nFirst part goes on.\n\nSecond part."
     assert got == {0: want, 1: want, 2: "", 3: "", 4: ""}
     assert page_text.extract_main_text(df.where("false"), weights).collect() == []
+
+
+def test_long_sequences_are_read_piece_by_piece(monkeypatch):
+    """The same scores whatever the piece, for sequences of many lengths side by side."""
+    random = np.random.default_rng(1)
+    weights = recurrent.new_weights(7, 5, random)
+    rows = [random.normal(size=(n, 7)) for n in (1, 2, 9, 30, 31)]
+    scores = []
+    for piece in (1, 4, 30, 100):
+        monkeypatch.setattr(recurrent, "PIECE", piece)
+        scores.append(np.concatenate(recurrent.label_scores([len(r) for r in rows], lambda k, a, b: rows[k][a:b], weights)))
+    assert all(np.allclose(s, scores[0]) for s in scores)
+
+
+def test_pages_of_unclosed_tags():
+    """Elements are never nested deeper than browsers do it, and no text is lost."""
+    html = "<div class=menu><div class=a>" + "<div class=b>word<b>" * 20_000
+    blocks = page_text.page_blocks(html)
+    assert len(blocks) == 20_000 and {block.text for block in blocks} == {"word"}
+    assert all({"menu", "a", "b", "<div>"} <= block.path for block in blocks)

@@ -28,8 +28,8 @@ SLOT_CHUNK = 10_000
 ROUNDS = 16
 
 
-def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, keep: tuple[str, ...]) -> DataFrame:
+    return docs.select(*keep, F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
                        F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long").alias("size"))
 
 
@@ -63,19 +63,19 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
                     F.least(F.col("cap").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
-def _lined_up(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+def _lined_up(sized: DataFrame, targets: DataFrame, seed: int, keep: tuple[str, ...]) -> DataFrame:
     """``sized`` with each document's first word position in its source's line."""
     n_buckets = F.ceil(F.col("n_docs") / BUCKET_DOCS)
     rows = (sized.join(targets.select(F.col("source").alias("of"), "n_docs"), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("order", F.xxhash64(F.lit(seed), "doc_id"))
-            .select("doc_id", "source", "size", "order", F.pmod("order", n_buckets).alias("bucket")))
+            .select(*keep, "doc_id", "source", "size", "order", F.pmod("order", n_buckets).alias("bucket")))
     ends = (rows.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
             .withColumn("bucket_start", F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words"))
             .select(F.col("source").alias("of"), F.col("bucket").alias("in_bucket"), "bucket_start"))
-    inside = Window.partitionBy("source", "bucket").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "bucket").orderBy("order", "doc_id", *keep).rowsBetween(Window.unboundedPreceding, 0)
     return (rows.withColumn("end", F.sum("size").over(inside))
             .join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("in_bucket")))
-            .select("doc_id", "source", "size", (F.col("bucket_start") + F.col("end") - F.col("size")).alias("start")))
+            .select(*keep, "doc_id", "source", "size", (F.col("bucket_start") + F.col("end") - F.col("size")).alias("start")))
 
 
 def permuted(index: Column, n: Column, *key: Column) -> Column:
@@ -115,12 +115,12 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: int = 2, block_words: int = 64,
-        shard_slots: int = 16_384, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+        shard_slots: int = 16_384, seed: int = 42, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """The mix and the documents it draws on, as (documents, pieces).
 
     * documents, one row per row of ``docs``: doc_id, source, size (words),
-      source_size, target (both of its source) and start (its first word in
-      the source's line);
+      source_size, target (both of its source), start (its first word in
+      the source's line) and the columns of ``docs`` named in ``keep``;
     * pieces, one row per document part and slot that takes it: source, start
       (of the document), shard, slot, pass, first and words (the part taken,
       counted in the document's words from 0).
@@ -131,9 +131,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     source of its own.  Rows that repeat an id are documents of their own.
     An empty table gives two empty results; other columns are ignored.
     """
-    sized = written(_sized(docs, id_col, text_col, source_col), "mix-sizes")
+    sized = written(_sized(docs, id_col, text_col, source_col, keep), "mix-sizes")
     targets = written(source_targets(sized, weights, share, most), "mix-targets")
-    lined = written(_lined_up(sized, targets, seed), "mix-line")
+    lined = written(_lined_up(sized, targets, seed, keep), "mix-line")
     first_block, last_block = F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)
     blocks = (lined.where(F.col("size") > 0)
               .select("source", "start", "size", F.explode(F.sequence(first_block, last_block)).alias("block")))
@@ -146,7 +146,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
               .select("source", "start", "shard", "slot", "pass", first.alias("first"), (end - first).alias("words")))
     documents = (lined.join(targets.select(F.col("source").alias("of"), "source_size", "target"),
                             F.col("source").eqNullSafe(F.col("of")))
-                 .select("doc_id", "source", "size", "source_size", "target", "start"))
+                 .select(*keep, "doc_id", "source", "size", "source_size", "target", "start"))
     return documents, pieces
 
 
@@ -165,15 +165,18 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A document taken whole keeps its text as it is; otherwise the text is the
     words taken, in order, each with the white space before it.  All columns
-    of ``docs`` stay.  Ids must be unique here, and rows without an id are
-    left out.
+    of ``docs`` stay.  The rows are written first with a key of their own, so
+    those with a null or repeated id are taken like any other.
     """
-    documents, pieces = mix(docs, id_col=id_col, text_col=text_col, **options)
+    row = next(name for name in ("mix_row", *(f"mix_row_{i}" for i in range(len(docs.columns)))) if name not in docs.columns)
+    keyed = written(docs.withColumn(row, F.monotonically_increasing_id()), "mix-documents")
+    documents, pieces = mix(keyed, id_col=id_col, text_col=text_col, keep=(row,), **options)
     parts = (pieces.groupBy(F.col("source").alias("of"), F.col("start").alias("at"), "pass")
              .agg(F.sum("words").alias("taken"), F.array_sort(F.collect_list(F.struct("first", "words"))).alias("parts")))
     mine = F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0)
-    chosen = documents.join(parts, mine).select(F.col("doc_id").alias("mix_id"), (F.col("taken") == F.col("size")).alias("mix_whole"), F.col("parts").alias("mix_parts"))
+    chosen = documents.join(parts, mine).select(row, F.struct((F.col("taken") == F.col("size")).alias("whole"), "parts").alias(f"{row}_taken"))
     words = F.regexp_extract_all(F.col(text_col), F.lit(rf"([\x20\x09-\x0D]*{WORD})"), F.lit(1))
-    some = F.array_join(F.flatten(F.transform("mix_parts", lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
-    return (docs.join(chosen, docs[id_col] == F.col("mix_id"))
-            .select(*(F.when(F.col("mix_whole"), F.col(text_col)).otherwise(some).alias(text_col) if c == text_col else docs[c] for c in docs.columns)))
+    taken = F.col(f"{row}_taken")
+    some = F.array_join(F.flatten(F.transform(taken["parts"], lambda p: F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")))), "")
+    text = F.when(taken["whole"], F.col(text_col)).otherwise(some).alias(text_col)
+    return keyed.join(chosen, row).select(*(text if c == text_col else c for c in docs.columns))

@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vorona.llm.recurrent import Weights, fit_labeller, label_scores, padded
+from vorona.llm.recurrent import Weights, fit_labeller, label_scores
 
-#: Pages and characters of each that lend their words to the training pages.
-SAMPLE_PAGES, SAMPLE_CHARS = 200, 20_000
+#: Pages that lend their words to the training pages, blocks of each, and words of a block.
+SAMPLE_PAGES, SAMPLE_BLOCKS, SAMPLE_WORDS = 200, 100, 300
 TRAINING_PAGES = 800
 PATH_INPUTS, WORD_INPUTS = 96, 16
 #: Pages that are labelled side by side.
@@ -42,6 +42,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("head script style template noscript iframe svg object".split())
 #: What may stand in a head; anything else ends it, as its end tag may be left out.
 IN_HEAD = frozenset("title meta link base basefont bgsound style script noscript noframes template head html".split())
+#: Elements within elements beyond which browsers open the next beside the last.
+DEEPEST = 512
 #: Opening one of these ends an open one of the same kind.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 
@@ -52,29 +54,52 @@ class Block(NamedTuple):
     link_share: float
 
 
+class _Open(NamedTuple):
+    """An open element: its tag, and what holds within it."""
+
+    tag: str
+    path: frozenset[str]
+    unseen: bool
+    linked: bool
+
+
+OUTSIDE = _Open("", frozenset(), False, False)
+
+
 class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, frozenset[str]]] = []
+        self.open: list[_Open] = []
         self.text: list[str] = []
         self.linked = 0
 
+    @property
+    def within(self) -> _Open:
+        return self.open[-1] if self.open else OUTSIDE
+
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = frozenset().union(*(words for _, words in self.open))
-            self.blocks.append(Block(path, text, min(self.linked / len(text), 1.0)))
+            self.blocks.append(Block(self.within.path, text, min(self.linked / len(text), 1.0)))
         self.text, self.linked = [], 0
 
+    def enter(self, tag: str, words: list[str]) -> None:
+        if len(self.open) == DEEPEST:
+            self.open.pop()
+        path, unseen, linked = self.within[1:]
+        if not path.issuperset(words):
+            path = path.union(words)
+        self.open.append(_Open(tag, path, unseen or tag in UNSEEN, linked or tag == "a"))
+
     def leave(self, tag: str) -> None:
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 del self.open[k:]
                 return
 
     def leave_head(self) -> None:
-        if self.open and self.open[-1][0] == "head":
+        if self.within.tag == "head":
             self.leave("head")
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -88,14 +113,14 @@ class _Blocks(HTMLParser):
             return
         if tag == "body":
             self.leave("head")
-        if tag in SELF_ENDING and any(name == tag for name, _ in self.open[-8:]):
+        if tag in SELF_ENDING and any(element.tag == tag for element in self.open[-8:]):
             self.leave(tag)
         if tag in INLINE:
-            self.open.append((tag, frozenset()))
+            self.enter(tag, [])
             return
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         words = re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower())
-        self.open.append((tag, frozenset([f"<{tag}>", *words])))
+        self.enter(tag, [f"<{tag}>", *words])
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE and tag not in SPACING:
@@ -105,10 +130,9 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.leave_head()
-        tags = {tag for tag, _ in self.open}
-        if not tags & UNSEEN:
+        if not self.within.unseen:
             self.text.append(data)
-            self.linked += len(data) * ("a" in tags)
+            self.linked += len(data) * self.within.linked
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -208,11 +232,32 @@ def _training_page(random: Random, texts: list[str]) -> str:
     return f"<html><body>{before}{article}{after}</body></html>"
 
 
+def _sample_texts(pages: DataFrame, html_col: str) -> list[str]:
+    """Words of some blocks of up to ``SAMPLE_PAGES`` different pages, all drawn by hashes.
+
+    Whole pages are parsed where they lie; what reaches the driver is bounded.
+    """
+    rows = pages.where(F.length(html_col) > 0).select(F.xxhash64(html_col).alias("page"), F.col(html_col).cast("string").alias("html"))
+    chosen = [row["page"] for row in rows.select("page").distinct().orderBy("page").limit(SAMPLE_PAGES).collect()]
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for page, html in zip(batch.column(0).to_pylist(), batch.column(1)):
+                random, blocks = Random(page), page_blocks(html.as_py())
+                texts = []
+                for block in sorted(random.sample(range(len(blocks)), min(SAMPLE_BLOCKS, len(blocks)))):
+                    words = blocks[block].text.split()
+                    at = random.randrange(max(len(words) - SAMPLE_WORDS, 0) + 1)
+                    texts.append(" ".join(words[at:at + SAMPLE_WORDS]))
+                yield pa.RecordBatch.from_arrays([pa.array([page] * len(texts), pa.int64()), pa.array(texts, pa.string())], ["page", "text"])
+
+    found = rows.where(F.col("page").isin(chosen)).dropDuplicates(["page"]).mapInArrow(sample, "page long, text string").collect()
+    return [row["text"] for row in sorted(found)]
+
+
 def fit_block_labeller(pages: DataFrame, html_col: str = "html", seed: int = 42) -> Weights:
-    """Train the labeller with text of at most ``SAMPLE_PAGES`` pages, drawn by a hash of their html."""
-    sample = (pages.where(F.length(html_col) > 0).select(F.substring(html_col, 1, SAMPLE_CHARS).alias("html"))
-              .orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES).collect())
-    texts = [block.text for row in sample for block in page_blocks(row["html"])] or ["text"]
+    """Train the labeller with words of at most ``SAMPLE_PAGES`` pages."""
+    texts = _sample_texts(pages, html_col) or ["text"]
     random = Random(seed)
     sequences, labels = [], []
     for _ in range(TRAINING_PAGES):
@@ -229,9 +274,9 @@ def main_texts(pages: list[str], weights: Weights) -> list[str]:
     by_length = sorted((k for k in range(len(pages)) if blocks[k]), key=lambda k: len(blocks[k]))
     for at in range(0, len(by_length), SIDE_BY_SIDE):
         chosen = by_length[at:at + SIDE_BY_SIDE]
-        scores = label_scores(*padded([block_vectors(blocks[k]) for k in chosen]), weights)
-        for column, k in enumerate(chosen):
-            texts[k] = "\n\n".join(block.text for block, score in zip(blocks[k], scores[:, column]) if score > 0.5)
+        scores = label_scores([len(blocks[k]) for k in chosen], lambda j, start, end: block_vectors(blocks[chosen[j]][start:end]), weights)
+        for k, row in zip(chosen, scores):
+            texts[k] = "\n\n".join(block.text for block, score in zip(blocks[k], row) if score > 0.5)
     return texts
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+#: Members of a sequence that are read at once when it is labelled.
+PIECE = 512
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
@@ -20,11 +25,14 @@ def new_weights(inputs: int, hidden: int, random: np.random.Generator) -> Weight
     return weights
 
 
-def _run(x: np.ndarray, there: np.ndarray, weights: Weights, way: str) -> tuple[np.ndarray, list]:
-    """Hidden states (time, batch, hidden) of one direction, and what its gradient needs."""
+def _run(x: np.ndarray, there: np.ndarray, weights: Weights, way: str, start: tuple | None = None, learn: bool = True) -> tuple[np.ndarray, list, tuple]:
+    """Hidden states (time, batch, hidden) of one direction, what its gradient needs (to ``learn``), and the last state.
+
+    ``start`` is the last state of the piece before, in a sequence read piece by piece.
+    """
     drive, recur = x @ weights[f"{way}_x"] + weights[f"{way}_b"], weights[f"{way}_h"]
     n = recur.shape[0]
-    h, c = np.zeros((x.shape[1], n)), np.zeros((x.shape[1], n))
+    h, c = start or (np.zeros((x.shape[1], n)), np.zeros((x.shape[1], n)))
     states, steps = np.zeros((*x.shape[:2], n)), []
     for t in range(len(x)) if way == "forward" else range(len(x) - 1, -1, -1):
         gates = drive[t] + h @ recur
@@ -36,24 +44,42 @@ def _run(x: np.ndarray, there: np.ndarray, weights: Weights, way: str) -> tuple[
         squashed = np.tanh(c)
         h = o * squashed
         states[t] = h
-        steps.append((t, before, i, f, o, g, squashed))
-    return states, steps
-
-
-def label_scores(x: np.ndarray, there: np.ndarray, weights: Weights) -> np.ndarray:
-    """Probability of label 1 for each member: x is (time, batch, inputs), ``there`` marks members."""
-    both = np.concatenate([_run(x, there, weights, way)[0] for way in ("forward", "backward")], axis=2)
-    return _sigmoid(both @ weights["out"] + weights["bias"])
+        if learn:
+            steps.append((t, before, i, f, o, g, squashed))
+    return states, steps, (h, c)
+
+
+def label_scores(lengths: list[int], vectors: Callable[[int, int, int], np.ndarray], weights: Weights) -> list[np.ndarray]:
+    """Probability of label 1 for each member of some sequences.
+
+    ``vectors(k, start, end)`` gives the inputs of members start to end of sequence k.
+    Sequences are read side by side in pieces of ``PIECE`` members, once in each
+    direction, and their states carried from piece to piece: however long they are, the
+    memory is that of a piece, and every member is judged in the light of all others.
+    """
+    n = weights["forward_h"].shape[0]
+    logits = [np.full(length, weights["bias"][0]) for length in lengths]
+    pieces = range(0, max(lengths, default=0), PIECE)
+    for k, (way, order) in enumerate((("forward", pieces), ("backward", reversed(pieces)))):
+        h, c = np.zeros((2, len(lengths), n))
+        for at in order:
+            alive = [j for j, length in enumerate(lengths) if length > at]
+            x, there = padded([vectors(j, at, min(at + PIECE, lengths[j])) for j in alive])
+            states, _, (h[alive], c[alive]) = _run(x, there, weights, way, (h[alive], c[alive]), learn=False)
+            found = states @ weights["out"][k * n:(k + 1) * n]
+            for column, j in enumerate(alive):
+                logits[j][at:at + PIECE] += found[:len(logits[j]) - at, column]
+    return [_sigmoid(row) for row in logits]
 
 
 def _gradients(x: np.ndarray, there: np.ndarray, labels: np.ndarray, weights: Weights) -> Weights:
     """Gradients of the mean cross-entropy, back through time."""
     runs = {way: _run(x, there, weights, way) for way in ("forward", "backward")}
-    both = np.concatenate([states for states, _ in runs.values()], axis=2)
+    both = np.concatenate([states for states, *_ in runs.values()], axis=2)
     error = np.where(there, _sigmoid(both @ weights["out"] + weights["bias"]) - labels, 0) / there.sum()
     found = {"out": np.tensordot(error, both, 2), "bias": np.array([error.sum()])}
     n = both.shape[2] // 2
-    for k, (way, (_, steps)) in enumerate(runs.items()):
+    for k, (way, (_, steps, _)) in enumerate(runs.items()):
         recur, drive = weights[f"{way}_h"], np.zeros((*x.shape[:2], 4 * n))
         found[f"{way}_h"] = np.zeros_like(recur)
         dh, dc = np.zeros((x.shape[1], n)), np.zeros((x.shape[1], n))

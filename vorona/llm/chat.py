@@ -10,18 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turn numbers that one output row covers, so that an endless dialogue is many rows.
+from vorona.operators.positions import with_positions
+
+#: Turns that one output row holds at most, so that an endless dialogue is many rows.
 BLOCK_TURNS = 64
 
 
+def escaped(text: Column) -> Column:
+    """Text in which nothing reads as a mark: ``<|`` gets a backslash between its signs, as many as it had and one more."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def unescaped(text: Column) -> Column:
+    """The text that :func:`escaped` was given."""
+    return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
+
+
 def _rendered(turn: Column, speaker: Column) -> Column:
     """One turn as (head, body, tail, trained)."""
-    name = F.coalesce(turn["role"], F.lit("unknown"))
+    name = F.coalesce(F.regexp_replace(escaped(turn["role"]), r"\s+", " "), F.lit("unknown"))
     trained = turn["role"].eqNullSafe(speaker)
     head = (F.when(trained, F.lit("<|im_start|>assistant\n"))
             .when(name == "system", F.lit("<|im_start|>system\n"))
             .otherwise(F.concat(F.lit("<|im_start|>user name="), name, F.lit("\n"))))
-    return F.struct(head.alias("head"), F.coalesce(turn["text"], F.lit("")).alias("body"), trained.alias("trained"))
+    return F.struct(head.alias("head"), F.coalesce(escaped(turn["text"]), F.lit("")).alias("body"), trained.alias("trained"))
 
 
 def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -32,10 +44,11 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     turns keep that name in every version.  ``mask`` is an array of
     (start, end) in characters of ``text``, end exclusive: the parts to train
     on, each with its end mark.  Dialogues longer than ``BLOCK_TURNS`` turns
-    come in several rows, ``block`` 0, 1, ...
+    come in several rows, ``block`` 0, 1, ...  Marks within a turn are escaped,
+    so that no text can pass for a turn of its own.
 
-    Turns go by number, then role and text; turns without a number follow in
-    block -1.  A null role speaks as the user ``unknown`` and has no version
+    Turns go by number, then role and text; turns without a number come in
+    blocks of their own, -1, -2, ...  A null role speaks as the user ``unknown`` and has no version
     of its own; a null text is empty; turns without a dialogue id are left
     out; repeated turns stay.  A dialogue of nobody but the system and an
     empty table give no rows; other columns are ignored.
@@ -44,7 +57,13 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
                          F.col(role_col).alias("role"), F.col(text_col).alias("text"))
             .where(F.col("conv_id").isNotNull()))
     speakers = rows.where(F.col("role") != "system").select("conv_id", F.col("role").alias("speaker")).distinct()
-    blocks = (rows.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-1)).alias("block"))
+    # a turn's place in its dialogue decides its block, so no block is large however turns are numbered
+    part = ["conv_id", "unnumbered"]
+    placed = with_positions(rows.withColumn("unnumbered", F.col("turn").isNull()), [*part, "turn", "role", "text"], "place")
+    starts = placed.groupBy(*part).agg(F.min("place").alias("start"))
+    block = F.floor((F.col("place") - F.col("start")) / BLOCK_TURNS)
+    blocks = (placed.join(starts, part)
+              .groupBy("conv_id", F.when(F.col("unnumbered"), -1 - block).otherwise(block).alias("block"))
               .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
     end = F.lit("<|im_end|>")
     seen = blocks.join(speakers, "conv_id").select(

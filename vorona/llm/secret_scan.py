@@ -11,18 +11,21 @@ tests ask whether it could be a uniform random string in that encoding:
 * serial correlation: is a symbol independent of the one before?
 * common letters, for strings of letters only: are there as few as chance has it?
 
-Ordinary text fails them.  How many strings to dismiss is decided by the
-Benjamini-Hochberg procedure within each class of encoding and length, because
-short strings have weaker evidence than long ones and would otherwise be
-judged by theirs: of the strings dismissed as ordinary, at most a share of
-``FALSE_DISMISSALS`` is expected to be random.  What is left is a finding.
-
-Everything is a column expression; offsets come from the lengths of the parts
-between matches.
+A string that passes them may still be a long word, a name or a slug.  How likely
+ordinary text is to write it comes from the letter pairs of the short strings of all
+texts.  How much likelier a random draw is gives a p-value: ordinary text looks n times
+likelier to be random at most once in n times.  The Benjamini-Hochberg procedure then
+picks the findings within each class of encoding and length, because long strings have
+stronger evidence than short ones: at most a share of ``FALSE_FINDINGS`` of them is
+expected to be ordinary text.
+
+Everything is a column expression.  Matches become rows, and their offsets running sums
+of the lengths between them, so a text with very many of them takes no longer per match.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,28 +61,26 @@ LETTERS = {
 }
 #: Letters that make up well over half of most texts, but 8 of 26 of a random string.
 COMMON_LETTERS = "aeinorst"
-FALSE_DISMISSALS = 0.05
+#: A string whose p-value of being random is below this is not taken for one.
+LEAST_RANDOM = 0.001
+FALSE_FINDINGS = 0.05
+#: Characters of keys, without regard to case, as ordinary text pairs them.
+SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789+/_-"
+#: Pairs that the general idea of text counts for, next to those seen: characters of a
+#: kind stand together, and common letters make up two thirds of the letters.
+SUPPOSED_PAIRS = 50
 KINDS = (*PATTERNS, "random")
 
 
-def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Array of (start, kind order, end) of one pattern's matches, in characters."""
+def _matches(text: Column, kind: int, pattern: str, group: int) -> Column:
+    """Array of one pattern's matches: kind, number, characters since the last one's end, and the secret, which ends the match."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secret = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    between = F.transform(F.split(text, pattern, -1), F.length)
-    order = F.lit(KINDS.index(kind))
-    parts = F.arrays_zip(between.alias("gap"), F.transform(whole, F.length).alias("whole"), F.transform(secret, F.length).alias("secret"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans"))
-
-    def add(so_far: Column, part: Column) -> Column:
-        end = so_far["at"] + part["gap"] + F.coalesce(part["whole"], F.lit(0))
-        span = F.struct((end - part["secret"]).alias("start"), order.alias("kind"), end.alias("end"))
-        # the last gap has no match behind it
-        found = F.coalesce(part["secret"] >= least, F.lit(False))
-        return F.struct(end.alias("at"), F.when(found, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"))
-
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), secret.alias("secret"))
+    found = F.transform(F.slice(parts, 1, F.size(whole)), lambda part, i: F.struct(
+        F.lit(kind).alias("kind"), i.alias("number"), (F.length(part["gap"]) + F.length(part["whole"])).alias("step"), part["secret"].alias("string")))
     # most texts have none, and looking for the first is cheaper than listing all
-    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(parts, empty, add, lambda done: done["spans"])).otherwise(empty["spans"])
+    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast("array<struct<kind:int,number:int,step:int,string:string>>"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -133,22 +134,64 @@ def randomness(strings: DataFrame, col: str = "string") -> DataFrame:
     return coded.withColumn("p", F.when(F.col("encoding").isNotNull(), p)).drop("test_alphabet", "test_size", "test_codes", "test_n")
 
 
+def _supposed(a: str, b: str) -> float:
+    """Chance that ``b`` follows ``a`` by the general idea of text."""
+    kinds = [str.isalpha, str.isdigit, lambda c: not c.isalnum()]
+    kind = next(k for k in kinds if k(b))
+    others = sum(map(kind, SYMBOLS))
+    within = (2 / 3 / len(COMMON_LETTERS) if b in COMMON_LETTERS else 1 / 3 / (26 - len(COMMON_LETTERS))) if b.isalpha() else 1 / others
+    return within * (0.9 if kind(a) else 0.05)
+
+
+def ordinary_pairs(texts: DataFrame) -> list[float]:
+    """Log chance of each symbol after each other in the short strings of ``text``, by their places in ``SYMBOLS``."""
+    short = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![a-z0-9+/_-])[a-z0-9+/_-]{2,19}+(?![a-z0-9+/_-])"), F.lit(0))
+    words = texts.select(F.explode(short).alias("word")).groupBy("word").count()
+    pairs = F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.col("word").substr(i, F.lit(2)))
+    counts = dict(words.select(F.explode(pairs).alias("pair"), "count").groupBy("pair").agg(F.sum("count")).collect())
+    after = {a: sum(counts.get(a + b, 0) for b in SYMBOLS) for a in SYMBOLS}
+    return [math.log((counts.get(a + b, 0) + SUPPOSED_PAIRS * _supposed(a, b)) / (after[a] + SUPPOSED_PAIRS)) for a in SYMBOLS for b in SYMBOLS]
+
+
+def ordinary(strings: DataFrame, pairs: list[float], col: str = "string") -> DataFrame:
+    """``strings`` (with their encoding) and ``text_p``, the p-value of being ordinary text."""
+    codes = F.transform(F.sequence(F.lit(1), F.length(col)), lambda i: F.instr(F.lit(SYMBOLS), F.lower(F.col(col)).substr(i, F.lit(1))) - 1)
+    chances = F.from_json(F.lit(str(pairs)), "array<double>")
+    size = F.element_at(F.create_map(*(F.lit(x) for name, letters in (ALPHABETS | LETTERS).items() for x in (name, math.log(len(letters))))), F.col("encoding"))
+    # without regard to case, a letter is twice as likely where an alphabet has both
+    letters = F.length(F.regexp_replace(F.substring(col, 2, 1 << 30), "[^A-Za-z]", ""))
+    both = F.when(F.col("encoding").isin("base62", "base64", "base64url", "letters"), math.log(2)).otherwise(0.0)
+    steps = F.zip_with(F.slice("codes", 1, F.size("codes") - 1), F.slice("codes", 2, F.size("codes") - 1), lambda a, b: F.get(chances, a * len(SYMBOLS) + b))
+    written_so = F.aggregate(steps, F.lit(0.0), lambda total, step: total + step)
+    drawn_so = letters * both - (F.length(col) - 1) * size
+    return strings.withColumn("codes", codes).withColumn("text_p", F.exp(F.least(written_so - drawn_so, F.lit(0.0)))).drop("codes")
+
+
 def _cutoffs(tested: DataFrame) -> DataFrame:
-    """Per class the largest p at which strings are dismissed as ordinary (Benjamini-Hochberg).
+    """Per class the largest p-value of ordinary text that is still a finding (Benjamini-Hochberg).
 
     p-values are counted in tenths of a decade, read at their upper ends: that
-    can only dismiss less, and keeps the list as short as classes times 400.
+    can only find less, and keeps the list as short as classes times 400.
     """
-    step = F.least(F.floor(-10 * F.log10(F.greatest("p", F.lit(1e-40)))), F.lit(400))
-    counts = tested.groupBy("encoding", "length_class", step.alias("step")).count()
+    counts = tested.groupBy("encoding", "length_class", "step").count()
     rising = Window.partitionBy("encoding", "length_class").orderBy(F.desc("step"))
     whole = Window.partitionBy("encoding", "length_class")
     upper = F.pow(F.lit(10.0), -F.col("step") / 10)
     return (counts.withColumn("so_far", F.sum("count").over(rising)).withColumn("all", F.sum("count").over(whole))
-            .where(upper <= FALSE_DISMISSALS * F.col("so_far") / F.col("all"))
+            .where(upper <= FALSE_FINDINGS * F.col("so_far") / F.col("all"))
             .groupBy(F.col("encoding").alias("of"), F.col("length_class").alias("long")).agg(F.min("step").alias("cutoff")))
 
 
+def _apart(spans: DataFrame) -> DataFrame:
+    """Candidates (``kind`` from that of ``random`` on) that no pattern's span of the same text overlaps."""
+    known = F.col("kind") < len(PATTERNS)
+    text = Window.partitionBy("row")
+    before = F.max(F.when(known, F.col("end"))).over(text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    after = F.min(F.when(known, F.col("start"))).over(text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0))
+    free = (F.coalesce("before", F.lit(0)) <= F.col("start")) & (F.coalesce("after", F.col("end")) >= F.col("end"))
+    return spans.withColumn("before", before).withColumn("after", after).where(~known & free).select("row", "start", "end", "string").distinct()
+
+
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Secrets of every text: doc_id, spans as an array of (start, kind, end).
 
@@ -163,28 +206,29 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     text = F.col("text")
     scanned = docs.select(F.col(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
-    known = F.concat(*(_spans(text, kind, *rule) for kind, rule in PATTERNS.items()))
-    runs = (_spans(text, "random", rf"(?<![A-Za-z0-9{marks}])([A-Za-z0-9{marks}]{{20,}}+)", 1, 0) for marks in KEY_MARKS)
-    others = F.when(F.rlike(text, F.lit(CANDIDATE)), F.array_distinct(F.concat(*runs))).otherwise(F.filter(known, lambda _: F.lit(False)))
-    found = written(
-        scanned.select("doc_id", "text", known.alias("known"), others.alias("others"))
-        .select("doc_id", "known", F.transform(
-            F.filter("others", lambda o: ~F.exists("known", lambda k: (k["start"] < o["end"]) & (o["start"] < k["end"]))),
-            lambda o: F.struct(o.alias("span"), F.substring(text, o["start"] + 1, o["end"] - o["start"]).alias("string"))).alias("others"))
-        .withColumn("row", F.monotonically_increasing_id()), "secret-spans")
-    strings = found.select("row", F.explode("others").alias("other")).select("row", "other.span", "other.string")
-    tested = (randomness(strings).where(F.col("p").isNotNull())
-              .withColumn("length_class", F.floor(F.log2(F.length("string"))))
-              .select("row", "span", "encoding", "length_class", "p"))
-    tested = written(tested, "secret-tests")
-    cutoffs = written(_cutoffs(tested), "secret-cutoffs")
-    same = (F.col("encoding") == F.col("of")) & (F.col("length_class") == F.col("long"))
-    random = (tested.join(cutoffs, same, "left")
-              .where(F.col("cutoff").isNull() | (-10 * F.log10(F.greatest("p", F.lit(1e-40))) < F.col("cutoff")))
-              .groupBy("row").agg(F.collect_list("span").alias("random"))
-              .withColumn("random", F.filter("random", lambda s: ~F.exists("random", lambda t: (t != s) & (t["start"] <= s["start"]) & (s["end"] <= t["end"])))))
-    return (found.select("row", "doc_id", "known").join(random, "row", "left")
-            .select("doc_id", F.array_sort(F.concat("known", F.coalesce("random", F.filter("known", lambda _: F.lit(False))))).alias("spans")))
+    known = [_matches(text, kind, pattern, group) for kind, (pattern, group, _) in enumerate(PATTERNS.values())]
+    runs = [_matches(text, len(PATTERNS) + i, rf"(?<![A-Za-z0-9{marks}])([A-Za-z0-9{marks}]{{20,}}+)", 1) for i, marks in enumerate(KEY_MARKS)]
+    found = written(scanned.select("doc_id", F.concat(*known).alias("known"), F.when(F.rlike(text, F.lit(CANDIDATE)), F.concat(*runs)).alias("others"))
+                    .withColumn("row", F.monotonically_increasing_id()), "secret-matches")
+    matches = found.select("row", F.explode("known").alias("match")).unionAll(found.select("row", F.explode("others")))
+    end = F.sum("step").over(Window.partitionBy("row", "kind").orderBy("number"))
+    least = F.get(F.array(*(F.lit(length) for *_, length in PATTERNS.values())), "kind")
+    spans = written(matches.select("row", "match.*").withColumn("end", end.cast("int"))
+                    .where(F.length("string") >= F.coalesce(least, F.lit(0)))
+                    .select("row", (F.col("end") - F.length("string")).alias("start"), "kind", "end", "string"), "secret-spans")
+    step = F.least(F.floor(-10 * F.log10(F.greatest("text_p", F.lit(1e-40)))), F.lit(400))
+    # written, as Spark would work out p anew for every use of it in a filter
+    random = written(randomness(_apart(spans)), "secret-strings").where(F.col("p") >= LEAST_RANDOM)
+    tested = written(ordinary(random, ordinary_pairs(scanned))
+                     .select("row", "start", "end", "encoding", F.floor(F.log2(F.length("string"))).alias("length_class"), step.alias("step")), "secret-tests")
+    same = (F.col("encoding") == F.col("of")) & (F.col("length_class") == F.col("long")) & (F.col("step") >= F.col("cutoff"))
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    random = (tested.join(_cutoffs(tested), same).withColumn("reached", F.max("end").over(earlier))
+              .where("reached IS NULL OR reached < end").select("row", "start", F.lit(KINDS.index("random")).alias("kind"), "end"))
+    everything = (spans.where(F.col("kind") < len(PATTERNS)).select("row", "start", "kind", "end").unionAll(random)
+                  .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans")))
+    return (found.select("row", "doc_id").join(everything, "row", "left")
+            .select("doc_id", F.coalesce("spans", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("spans")))
 
 
 def spans_text(spans: Column) -> Column:

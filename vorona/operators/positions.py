@@ -13,6 +13,7 @@ enough columns to make the key unique where that matters.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -32,8 +33,9 @@ LAST_ROWS = 50_000
 def _num_partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
+    # as many as the input has, so that they hold no more rows than its own
     conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(conf))
+    return max(1, int(conf), df.rdd.getNumPartitions())
 
 
 def with_positions(df: DataFrame, order_by: Sequence[str | Column],
@@ -62,8 +64,9 @@ def with_positions(df: DataFrame, order_by: Sequence[str | Column],
         total += row["n"]
     if not starts:
         return ranged.drop("_part", "_seq").withColumn(pos_col, F.lit(None).cast("bigint"))
-    # one row per partition: a size bounded by the partition count
-    offsets = spark.createDataFrame(starts, "_part int, _lo long, _start long")
+    # one row per partition: a size bounded by the partition count, and a plan without Python workers
+    rows = json.dumps([dict(zip(("_part", "_lo", "_start"), row)) for row in starts])
+    offsets = spark.range(1).select(F.inline(F.from_json(F.lit(rows), "array<struct<_part:int,_lo:long,_start:long>>")))
     return (ranged.join(F.broadcast(offsets), "_part")
                   .withColumn(pos_col, F.col("_seq") - F.col("_lo") + F.col("_start"))
                   .drop("_part", "_seq", "_lo", "_start"))

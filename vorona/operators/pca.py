@@ -81,28 +81,52 @@ def _block(X: np.ndarray) -> np.ndarray:
     return np.concatenate([[len(X)], X[0] + mean, (Y.T @ Y).ravel()])
 
 
+def _blocks_by(df: DataFrame, features: Sequence[str], group: Column) -> dict[int, np.ndarray]:
+    """One block per value of ``group``, a whole number with few different values."""
+    d = len(features)
+
+    def added(blocks: Iterable[tuple[int, np.ndarray]]) -> Iterable[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for key, block in blocks:
+            found[key] = _merged([found[key], block], d) if key in found else block
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array([b.tobytes() for b in found.values()], pa.binary())], ["key", "block"])
+
+    def rows(batches):
+        for batch in batches:
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            X = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]]).astype(np.float64, copy=False)
+            for key in np.unique(keys):
+                yield int(key), _block(X[keys == key])
+
+    def blocks(batches):
+        for batch in batches:
+            yield from zip(batch.column(0).to_pylist(), (np.frombuffer(v.as_py()) for v in batch.column(1)))
+
+    schema, cores = "key long, block binary", df.sparkSession.sparkContext.defaultParallelism
+    found = (df.select(group.cast("long").alias("_group"), *features).mapInArrow(lambda batches: added(rows(batches)), schema)
+             .repartition(cores).mapInArrow(lambda batches: added(blocks(batches)), schema).collect())
+    parts: dict[int, list[np.ndarray]] = {}
+    for key, block in sorted(map(tuple, found)):
+        parts.setdefault(key, []).append(np.frombuffer(block))
+    return {key: _merged(of, d) for key, of in parts.items()}
+
+
+def fit_moments_by(df: DataFrame, features: Sequence[str], group: Column) -> dict[int, Moments]:
+    """Moments of the clean rows of each group (a whole number with few values), in one pass."""
+    feats, d, out = list(features), len(features), {}
+    for key, total in _blocks_by(df, feats, group).items():
+        cov = total[1 + d:].reshape(d, d) / total[0]
+        out[key] = Moments(feats, int(total[0]), total[1:1 + d], np.sqrt(np.diag(cov)), cov)
+    return out
+
+
 def fit_moments(df: DataFrame, features: Sequence[str]) -> Moments:
     """Count, means, deviations and covariance of clean rows in one pass."""
-    feats = list(features)
-    d = len(feats)
-
-    def scan(batches):
-        blocks = (_block(np.column_stack([c.to_numpy(zero_copy_only=False) for c in b.columns]).astype(np.float64, copy=False))
-                  for b in batches if b.num_rows)
-        yield pa.RecordBatch.from_arrays([pa.array([_merged(blocks, d).tobytes()], pa.binary())], ["block"])
-
-    def merge(batches):
-        blocks = (np.frombuffer(v.as_py()) for b in batches for v in b.column(0))
-        yield pa.RecordBatch.from_arrays([pa.array([_merged(blocks, d).tobytes()], pa.binary())], ["block"])
-
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    rows = df.select(*feats).mapInArrow(scan, "block binary").repartition(cores).mapInArrow(merge, "block binary").collect()
-    total = _merged(sorted((np.frombuffer(r["block"]) for r in rows), key=bytes), d)
-    n = int(total[0])
-    if n == 0:
+    found = fit_moments_by(df, features, F.lit(0))
+    if not found:
         raise ValueError("no clean rows to fit")
-    cov = total[1 + d:].reshape(d, d) / n
-    return Moments(feats, n, total[1:1 + d], np.sqrt(np.diag(cov)), cov)
+    return found[0]
 
 
 @dataclass

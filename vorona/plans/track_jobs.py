@@ -10,10 +10,12 @@ for 100 epochs from evenly spaced rows, empty clusters keeping their value.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vorona import sinks, workspace
@@ -21,9 +23,10 @@ from vorona.operators.cleaning import (TRACK_FEATURES, drop_infinite, drop_inval
                                        drop_missing, invalid_counts, rejected_rows,
                                        select_features)
 from vorona.operators.lloyd import FitResult, Layout, LloydFitter, RunSpec
-from vorona.operators.pca import Axes, Moments, fit_axes, fit_moments
+from vorona.operators.pca import Axes, Moments, fit_axes, fit_moments, fit_moments_by
 from vorona.operators.positions import with_positions
 from vorona.operators.starts import even_start
+from vorona.sources.centroid_csv import read_centroids
 from vorona.sources.tables import read_table
 
 XYZ = ["x", "y", "z"]
@@ -102,6 +105,25 @@ class Preparation:
         return drop_invalid(df, TRACK_FEATURES).select(*keep, *self.scores())
 
 
+def save_preparation(spark: SparkSession, prep: Preparation, path: str) -> None:
+    """A row per feature: its mean, deviation, covariances, eigenvalue and loadings."""
+    m, a = prep.moments, prep.axes
+    rows = [(i, f, m.n, float(m.mean[i]), float(m.std[i]), m.cov[i].tolist(), float(a.eigenvalues[i]), a.loadings[:, i].tolist())
+            for i, f in enumerate(m.features)]
+    schema = ("position int, feature string, n bigint, mean double, std double, cov array<double>, "
+              "eigenvalue double, loadings array<double>")
+    sinks.write_parquet(spark.createDataFrame(rows, schema).coalesce(1), path)
+
+
+def load_preparation(spark: SparkSession, path: str) -> Preparation:
+    """What :func:`save_preparation` wrote, to the last digit."""
+    rows = spark.read.parquet(path).orderBy("position").collect()       # one row per feature
+    features, n = [r["feature"] for r in rows], rows[0]["n"]
+    column = {c: np.array([r[c] for r in rows]) for c in ("mean", "std", "cov", "eigenvalue", "loadings")}
+    return Preparation(Moments(features, n, column["mean"], column["std"], column["cov"]),
+                       Axes(features, n, column["eigenvalue"], column["loadings"].T))
+
+
 def fit_preparation_on(raw: DataFrame) -> Preparation:
     """Standardiser and three principal axes fitted on the clean rows of ``raw``."""
     clean = drop_invalid(select_features(raw, TRACK_FEATURES, ()), TRACK_FEATURES)
@@ -163,6 +185,63 @@ def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "component int, variance double, ratio double")
 
 
+def _month() -> Column:
+    """Months since the year 0 of ``loaded_at``, in UTC whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def preparation_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the preparation of the first month still describes each later one.
+
+    ``shift`` is how far the month's mean has moved in standardised features, ``kept``
+    the share of its variance that the old three axes hold, ``best`` the share that
+    three axes fitted anew would.  One pass over the tracks, one small block per month.
+    """
+    months = sorted(fit_moments_by(clean_tracks(spark, folder), TRACK_FEATURES, _month()).items())
+    rows = []
+    if months:
+        first = months[0][1]
+        old = fit_axes(first, 3).loadings
+    for month, m in months:
+        C = m.cov / np.outer(first.scale, first.scale)
+        shift, total = float(np.linalg.norm((m.mean - first.mean) / first.scale)), float(np.trace(C))
+        kept, best = float(np.einsum("ai,ij,aj", old, C, old)), float(np.linalg.eigvalsh(C)[-3:].sum())
+        shares = (None, None) if total < 1e-12 else (min(kept, best) / total, best / total)
+        rows.append((dt.date(month // 12, month % 12 + 1, 1), m.n, shift if shift >= 1e-9 else 0.0, *shares))
+    return spark.createDataFrame(rows, "month date, n bigint, shift double, kept double, best double")
+
+
+def refresh_model_monthly(spark: SparkSession, folder: str, epochs: int = EPOCHS, out: str | None = None) -> DataFrame:
+    """Continue K-means every month over all tracks loaded so far, and report how far each cluster moved.
+
+    Preparation and start come from the first month.  Each refit starts from the model
+    that the one before has saved under ``out``, a folder per month: its preparation as
+    a table, its centroids as CSV.
+    """
+    out = out or workspace.new_dir(spark, "monthly-models")
+    clean = clean_tracks(spark, folder)
+    months = sorted(r["month"] for r in clean.select(_month().alias("month")).distinct().collect())
+    rows, saved = [], None
+    for month in months:
+        loaded = clean.where(_month() <= month)
+        if saved is None:
+            moments = fit_moments(loaded, TRACK_FEATURES)
+            prep = Preparation(moments, fit_axes(moments, 3))
+        else:
+            prep = load_preparation(spark, f"{saved}/preparation")
+        with LloydFitter(prep.apply(loaded, ORDER), Layout.of_columns(XYZ), keep=ORDER) as fitter:
+            before = None if saved is None else read_centroids(spark, f"{saved}/centroids")
+            start = even_start(fitter.points, ORDER, K, XYZ, n=fitter.n)[0] if before is None else before
+            res = fitter.fit([RunSpec("month", start, epochs)])["month"]
+        saved = f"{out}/{month // 12:04d}-{month % 12 + 1:02d}"
+        save_preparation(spark, prep, f"{saved}/preparation")
+        sinks.write_centroids_csv(res.centroids, f"{saved}/centroids", spark)
+        moved = [None] * K if before is None else [float(m) if m >= 1e-12 else 0.0 for m in ((res.centroids - before) ** 2).sum(axis=1)]
+        rows += [(dt.date(month // 12, month % 12 + 1, 1), j, *values, n, moved[j]) for j, values, n in res.centroid_rows()]
+    return spark.createDataFrame(rows, "month date, cluster int, x double, y double, z double, n bigint, moved double")
+
+
 def track_row_positions(spark: SparkSession, folder: str) -> DataFrame:
     """pos = 0..n-1 over clean rows in (track_id, loaded_at, features) order."""
     clean = clean_tracks(spark, folder)

@@ -73,14 +73,15 @@ KINDS = (*PATTERNS, "random")
 
 
 def _matches(text: Column, kind: int, pattern: str, group: int) -> Column:
-    """Array of one pattern's matches: kind, number, characters since the last one's end, and the secret, which ends the match."""
+    """Array of one pattern's matches: kind, number, characters since the last one's end and in the match, and the secret, which ends it."""
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secret = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), secret.alias("secret"))
     found = F.transform(F.slice(parts, 1, F.size(whole)), lambda part, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("number"), (F.length(part["gap"]) + F.length(part["whole"])).alias("step"), part["secret"].alias("string")))
+        F.lit(kind).alias("kind"), i.alias("number"), (F.length(part["gap"]) + F.length(part["whole"])).alias("step"),
+        F.length(part["whole"]).alias("length"), part["secret"].alias("string")))
     # most texts have none, and looking for the first is cheaper than listing all
-    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast("array<struct<kind:int,number:int,step:int,string:string>>"))
+    return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array().cast("array<struct<kind:int,number:int,step:int,length:int,string:string>>"))
 
 
 def _upper_tail(z: Column) -> Column:
@@ -183,7 +184,8 @@ def _cutoffs(tested: DataFrame) -> DataFrame:
 
 
 def _apart(spans: DataFrame) -> DataFrame:
-    """Candidates (``kind`` from that of ``random`` on) that no pattern's span of the same text overlaps."""
+    """Candidates (``kind`` from that of ``random`` on) that overlap no secret which a pattern has found in the same text."""
+    spans = spans.withColumn("start", F.col("end") - F.length("string"))
     known = F.col("kind") < len(PATTERNS)
     text = Window.partitionBy("row")
     before = F.max(F.when(known, F.col("end"))).over(text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
@@ -196,7 +198,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Secrets of every text: doc_id, spans as an array of (start, kind, end).
 
     Positions count characters, end exclusive; ``kind`` is a position in
-    ``KINDS``; spans go by start, then kind.  ``random`` findings do not
+    ``KINDS``; spans go by start, then kind.  A pattern's span is its whole
+    match, an assignment with the name it is for.  ``random`` findings do not
     repeat a string that a pattern has found.  One row per row of ``docs``:
     null and empty texts have no spans, rows with a null or repeated id are
     scanned like any other, an empty table gives an empty result, other
@@ -215,7 +218,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     least = F.get(F.array(*(F.lit(length) for *_, length in PATTERNS.values())), "kind")
     spans = written(matches.select("row", "match.*").withColumn("end", end.cast("int"))
                     .where(F.length("string") >= F.coalesce(least, F.lit(0)))
-                    .select("row", (F.col("end") - F.length("string")).alias("start"), "kind", "end", "string"), "secret-spans")
+                    .select("row", (F.col("end") - F.col("length")).alias("start"), "kind", "end", "string"), "secret-spans")
     step = F.least(F.floor(-10 * F.log10(F.greatest("text_p", F.lit(1e-40)))), F.lit(400))
     # written, as Spark would work out p anew for every use of it in a filter
     random = written(randomness(_apart(spans)), "secret-strings").where(F.col("p") >= LEAST_RANDOM)

@@ -1,8 +1,12 @@
 """The Lloyd fitter against a brute-force NumPy Lloyd, plus hand-made edge cases."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from vorona.operators import lloyd
 from vorona.operators.lloyd import FitStore, Layout, LloydFitter, RunSpec
 from vorona.operators.starts import even_positions, random_positions
 
@@ -222,3 +226,20 @@ def test_many_centroids_match_all_distances(spark, dims):
     assert got == dict(enumerate(want))
     assert np.array_equal(n, np.bincount(want, minlength=len(C)))
     assert np.isclose(sse.sum(), ((X - C[want]) ** 2).sum())
+
+
+def test_memory_of_an_epoch_does_not_grow_with_the_batch():
+    """Distances of 10,000 blocks in one batch are held for a few of them at a time."""
+    layout, rng = lloyd.Layout.of_columns(["x", "y", "z"]), np.random.default_rng(1)
+    X, C = rng.random((1 << 17, 3)), rng.random((9, 3))
+    rows = pa.RecordBatch.from_arrays([pa.array(X[:, i]) for i in range(3)], ["x", "y", "z"])
+    peaks = []
+    for times in (1, 8):
+        blocks = list(lloyd._pack_kernel(layout)([rows])) * times
+        batch = pa.Table.from_batches(blocks).combine_chunks().to_batches()[0]
+        tracemalloc.start()
+        stats = next(lloyd._stats_kernel(layout, [(0, C, np.ones(9, bool), None, None)])([batch]))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert np.frombuffer(stats.column(1)[0].as_py())[:-1].reshape(9, 6)[:, 0].sum() == times * len(X)
+    assert peaks[1] < 1.5 * peaks[0]

@@ -30,7 +30,7 @@ import base64
 import pickle
 import sys
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -53,6 +53,8 @@ EMPTY_RULES = ("keep", "origin", "drop")
 # Bytes of coordinates in a block, and points that a task sorts into blocks at once.
 BLOCK_BYTES = 6144
 SORTED_POINTS = 1 << 17
+# Points whose distances a task computes at once, however many a batch of blocks brings.
+MEASURED_POINTS = 1 << 15
 # Blocks below which another task costs more than it saves.
 BLOCKS_PER_TASK = 100
 # An epoch runs in at most this many tasks per core.
@@ -228,6 +230,14 @@ def block_points(batch: pa.RecordBatch, dim: int) -> np.ndarray:
     return _floats(batch.column(2), dim) if batch.num_rows else np.empty((0, dim))
 
 
+def few_blocks(batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:
+    """Batches of blocks in slices, without a copy, of at most ``MEASURED_POINTS`` points or one block."""
+    step = max(1, MEASURED_POINTS // max(1, BLOCK_BYTES // (8 * dim)))
+    for batch in batches:
+        for at in range(0, batch.num_rows, step):
+            yield batch.slice(at, step)
+
+
 def block_owners(low: np.ndarray, high: np.ndarray, C: np.ndarray, active: np.ndarray) -> np.ndarray:
     """The centroid that is nearest to every place of each box, -1 where several may be.
 
@@ -267,9 +277,7 @@ def _stats_kernel(layout: Layout, payload: list[tuple]):
         totals = {r: np.zeros((len(C), dim + 3)) for r, C, *_ in payload}
         computed = dict.fromkeys(totals, 0)
         indexes = {r: (CentroidIndex(C, act), None if P is None else CentroidIndex(P, pact)) for r, C, act, P, pact in payload}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in few_blocks(batches, dim):
             n = batch.column(0).to_numpy()
             boxes, X = _floats(batch.column(1), 1 + 3 * dim), block_points(batch, dim)
             scatter, sums, low, high = np.split(boxes, [1, 1 + dim, 1 + 2 * dim], axis=1)

@@ -31,7 +31,7 @@ from vorona.operators.assign import assign
 from vorona.operators.cleaning import TRACK_FEATURES, drop_invalid, select_features
 from vorona.plans.track_jobs import Preparation, fit_tracks
 from vorona.sinks.commits import CommitLog
-from vorona.streaming.ingest import NEVER
+from vorona.streaming.ingest import NEVER, batch_limit
 from vorona.sources.tables import TRACKS_SCHEMA
 
 XYZ = ["x", "y", "z"]
@@ -59,14 +59,14 @@ def fit_track_model(spark: SparkSession, folder: str) -> TrackModel:
     return TrackModel(fit.prep, fit.result.centroids, fit.result.active)
 
 
-def track_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def track_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     return (spark.readStream.schema(TRACKS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .options(**batch_limit(files_per_trigger))
             .option("maxFileAge", NEVER).parquet(source))
 
 
 def run_label_stream(spark: SparkSession, model: TrackModel, source: str, output: str,
-                     checkpoint: str, files_per_trigger: int = 1) -> None:
+                     checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Label every file now in ``source`` not yet processed, then stop."""
     labelled = model.label(track_stream(spark, source, files_per_trigger))
     query = (labelled.writeStream.format("parquet").outputMode("append")
@@ -81,7 +81,7 @@ def _newest() -> Column:
 
 
 def run_current_labels_stream(spark: SparkSession, model: TrackModel, source: str, output: str,
-                              checkpoint: str, files_per_trigger: int = 1) -> None:
+                              checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Update the current label per track from every file now in ``source``, then stop.
 
     The stream's state holds one row per track, replaced only by a newer fetch, so late
@@ -117,7 +117,7 @@ def _record_to(path: str):
 
 
 def run_daily_counts_stream(spark: SparkSession, model: TrackModel, source: str, output: str,
-                            checkpoint: str, files_per_trigger: int = 1) -> None:
+                            checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Update the per-day counts tables from every file now in ``source``, then stop."""
     labelled = model.label(track_stream(spark, source, files_per_trigger)).withColumn(
         "day", utc_day(F.col("loaded_at")))

@@ -228,11 +228,12 @@ def test_many_centroids_match_all_distances(spark, dims):
     assert np.isclose(sse.sum(), ((X - C[want]) ** 2).sum())
 
 
-def test_memory_of_an_epoch_does_not_grow_with_the_batch():
+@pytest.mark.parametrize("dim", [3, 11])
+def test_memory_of_an_epoch_does_not_grow_with_the_batch(dim):
     """Distances of 10,000 blocks in one batch are held for a few of them at a time."""
-    layout, rng = lloyd.Layout.of_columns(["x", "y", "z"]), np.random.default_rng(1)
-    X, C = rng.random((1 << 17, 3)), rng.random((9, 3))
-    rows = pa.RecordBatch.from_arrays([pa.array(X[:, i]) for i in range(3)], ["x", "y", "z"])
+    layout, rng = lloyd.Layout.of_columns([f"c{i}" for i in range(dim)]), np.random.default_rng(1)
+    X, C = rng.random((1 << 17, dim)), rng.random((9, dim))
+    rows = pa.RecordBatch.from_arrays([pa.array(X[:, i]) for i in range(dim)], layout.columns)
     peaks = []
     for times in (1, 8):
         blocks = list(lloyd._pack_kernel(layout)([rows])) * times
@@ -241,5 +242,5 @@ def test_memory_of_an_epoch_does_not_grow_with_the_batch():
         stats = next(lloyd._stats_kernel(layout, [(0, C, np.ones(9, bool), None, None)])([batch]))
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
-        assert np.frombuffer(stats.column(1)[0].as_py())[:-1].reshape(9, 6)[:, 0].sum() == times * len(X)
+        assert np.frombuffer(stats.column(1)[0].as_py())[:-1].reshape(9, dim + 3)[:, 0].sum() == times * len(X)
     assert peaks[1] < 1.5 * peaks[0]

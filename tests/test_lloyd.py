@@ -8,6 +8,7 @@ import pytest
 
 from vorona.operators import lloyd
 from vorona.operators.lloyd import FitStore, Layout, LloydFitter, RunSpec
+from vorona.operators.nearest import nearest, squared_distances
 from vorona.operators.starts import even_positions, random_positions
 
 
@@ -244,3 +245,22 @@ def test_memory_of_an_epoch_does_not_grow_with_the_batch(dim):
         tracemalloc.stop()
         assert np.frombuffer(stats.column(1)[0].as_py())[:-1].reshape(9, dim + 3)[:, 0].sum() == times * len(X)
     assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_an_epoch_is_one_wave_of_tasks(spark):
+    """However many partitions the points have, no core runs two tasks of an epoch."""
+    cores = spark.sparkContext.defaultParallelism
+    points = spark.range(0, 60_000 * cores, 1, 8 * cores).selectExpr("id", "rand(1) AS x", "rand(2) AS y", "rand(3) AS z")
+    with LloydFitter(points, Layout.of_columns(["x", "y", "z"])) as fitter:
+        assert fitter.n == 60_000 * cores
+        assert len(fitter._run([(0, np.eye(3), np.ones(3, dtype=bool), None, None)])) <= cores
+
+
+@pytest.mark.parametrize("dims", [1, 3, 11])
+def test_few_centroids_give_the_least_of_all_distances(dims):
+    rng = np.random.default_rng(dims)
+    X = rng.integers(-4, 5, (20_000, dims)) / 3      # many exact ties
+    C = np.concatenate([X[:5], X[:4]])
+    d = squared_distances(X, C)
+    label, least = nearest(X, C)
+    assert (label == d.argmin(axis=1)).all() and (least == d.min(axis=1)).all()

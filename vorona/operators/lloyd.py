@@ -9,9 +9,8 @@ blocks find their centroid through :mod:`vorona.operators.nearest`.  The bounds
 exact, so labels are those of a plain loop over all distances.
 
 Per run, each task returns the member counts, coordinate sums, squared-distance sums
-and changed labels of its clusters as one small array, and there are at most
-``TASKS_PER_CORE`` tasks per core, so what the driver adds up depends on the cluster
-and on K, not on the points.  Several runs (configurations, values of K) share a pass.
+and changed labels of its clusters as one small array, and there is at most one task
+per core, so what the driver adds up depends on the cluster and on K, not on the points.  Several runs (configurations, values of K) share a pass.
 
 Rules:
 
@@ -57,8 +56,6 @@ SORTED_POINTS = 1 << 17
 MEASURED_POINTS = 1 << 15
 # Blocks below which another task costs more than it saves.
 BLOCKS_PER_TASK = 100
-# An epoch runs in at most this many tasks per core.
-TASKS_PER_CORE = 4
 # Centroids up to this size travel with each task, larger ones as a broadcast.
 PROPERTY_BYTES = 1 << 16
 # Up to this many centroids, labels of plain columns are column expressions.
@@ -356,7 +353,8 @@ class LloydFitter:
             self.blocks.unpersist()
             self.blocks = dealt
         self.distances = 0
-        self._tasks = self.blocks.coalesce(min(filled, cores * TASKS_PER_CORE))
+        # one wave: between two tasks a Python worker pauses longer than many blocks take
+        self._tasks = self.blocks.coalesce(min(filled, cores))
         self._payload_key = f"{PAYLOAD_PROPERTY}.{uuid.uuid4().hex[:12]}"
         self._epoch_job = self._tasks.mapInArrow(_payload_kernel(layout, self._payload_key), STATS_SCHEMA)
 

@@ -24,6 +24,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LEAF = 32
+# Rows measured at once against each centroid, few enough for a core's cache.
+MEASURED_ROWS = 1 << 13
 
 
 def squared_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
@@ -35,6 +37,28 @@ def squared_distances(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     return d
 
 
+def nearest_of_few(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like the least of :func:`squared_distances` per row, to the last digit: its place in C (the first of equals) and value.
+
+    One centroid after the other is measured to many rows, whole columns at a time.
+    """
+    at, least = np.zeros(len(X), dtype=np.int64), np.full(len(X), np.inf)
+    for a in range(0, len(X), MEASURED_ROWS):
+        columns = np.ascontiguousarray(X[a:a + MEASURED_ROWS].T)
+        place, best = at[a:a + MEASURED_ROWS], least[a:a + MEASURED_ROWS]
+        d, diff, nearer = np.empty(len(best)), np.empty(len(best)), np.empty(len(best), dtype=bool)
+        for j, centroid in enumerate(C):
+            d.fill(0.0)
+            for x, c in zip(columns, centroid):
+                np.subtract(x, c, out=diff)
+                np.multiply(diff, diff, out=diff)
+                np.add(d, diff, out=d)
+            np.less(d, best, out=nearer)
+            np.copyto(place, j, where=nearer)
+            np.minimum(best, d, out=best)
+    return at, least
+
+
 def box_distances(X: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Squared distance of each row of X to the nearest place of a box."""
     d = np.zeros(len(X))
@@ -77,6 +101,10 @@ class CentroidIndex:
 
     def nearest(self, X: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index and squared distance of the nearest centroid per row."""
+        if self.root[2] is not None:                # one part: nothing to search
+            at, least = nearest_of_few(X, self.centroids[self.root[2]])
+            self.distances += len(X) * len(self.root[2])
+            return self.root[2][at], least
         label, best = np.full(len(X), len(self.centroids)), np.full(len(X), np.inf)
         home = np.zeros(len(X), dtype=np.int64)     # the part whose centroids a row has seen
         parts = [(self.root, np.arange(len(X)))]
@@ -88,7 +116,7 @@ class CentroidIndex:
             else:
                 left = X[rows, part[3]] < part[4]
                 parts += [(part[5], rows[left]), (part[6], rows[~left])]
-        parts = [] if self.root[2] is not None else [(self.root, np.arange(len(X)))]
+        parts = [(self.root, np.arange(len(X)))]
         while parts:
             part, rows = parts.pop()
             if part is not self.root:

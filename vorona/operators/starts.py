@@ -40,9 +40,14 @@ def rows_for_positions(points: DataFrame, order_by: Sequence[str],
                        positions: Sequence[int], value_cols: Sequence[str],
                        extra: Sequence[str] = (), n: int | None = None) -> list[dict]:
     """The row at each requested position, in request order (repeats kept)."""
-    picked = (rows_at_positions(points.select(*dict.fromkeys([*extra, *value_cols, *order_by])),
-                                order_by, positions, n=n)
-              .select("pos", *extra, *value_cols).collect())
+    held: list[DataFrame] = []
+    try:
+        picked = (rows_at_positions(points.select(*dict.fromkeys([*extra, *value_cols, *order_by])),
+                                    order_by, positions, n=n, held=held)
+                  .select("pos", *extra, *value_cols).collect())
+    finally:
+        for rows in reversed(held):
+            rows.unpersist()
     by_pos = {r["pos"]: r.asDict() for r in picked}
     missing = [p for p in positions if p not in by_pos]
     if missing:
